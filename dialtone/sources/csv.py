@@ -1,9 +1,13 @@
 """CSV scan and sink that keep every value.
 
 Reading binds columns by header name and reads every field as text; typing is
-left to ``dialtone.schemas.conform``. Writing quotes non-empty text, doubles
-embedded quotes and keeps surrounding spaces, so text survives a round trip:
-NULL is written as an empty unquoted field and ``''`` as ``""``.
+left to ``dialtone.schemas.conform``. Writing quotes text that needs it,
+doubles embedded quotes and keeps surrounding spaces, so text survives a round
+trip: NULL is written as an empty unquoted field and ``''`` as ``""``. Doubles
+are written in their shortest exact form (``1.3E9``) and read back equal.
+
+By default an empty field, quoted or not, reads as NULL. With
+``keep_empty=True`` a quoted empty field reads back as ``''``.
 """
 
 from __future__ import annotations
@@ -22,7 +26,6 @@ READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
@@ -35,30 +38,42 @@ WRITE_OPTIONS = {
     "escape": '"',
     "quoteAll": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+# A field value that never occurs in data; set as the reader's NULL marker it
+# lets only unquoted empty fields become NULL.
+_NO_VALUE = "\u0000"
+
+
+def read_csv_text(spark: SparkSession, path: str, keep_empty: bool = False) -> DataFrame:
     """Every column of a CSV folder with a header, as text, named by the header."""
-    return spark.read.options(**READ_OPTIONS).csv(path)
+    options = dict(READ_OPTIONS)
+    if keep_empty:
+        options.update(nullValue=_NO_VALUE, emptyValue="")
+    return spark.read.options(**options).csv(path)
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, required=None, table: str = "table"
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    required=None,
+    table: str = "table",
+    keep_empty: bool = False,
 ) -> DataFrame:
     """Read a CSV folder and, given a schema, type its columns by header name."""
-    df = read_csv_text(spark, path)
+    df = read_csv_text(spark, path, keep_empty=keep_empty)
     if schema is None:
         return df
     return conform(df, schema, required=required, table=table)
 
 
-def _text_safe(df: DataFrame) -> DataFrame:
-    """Doubles as their exact shortest text so that they read back equal."""
+def _flat(df: DataFrame) -> DataFrame:
+    """Nested columns as JSON text; CSV holds only flat values."""
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
@@ -70,7 +85,7 @@ def _text_safe(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as a CSV folder with a header, one part file per partition."""
-    _text_safe(df).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    _flat(df).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str, sort_by=None, mode: str = "overwrite") -> None:
