@@ -1,0 +1,68 @@
+"""Mergeable sketches with an exact path where groups are small.
+
+``distinct_estimate`` counts distinct values per group with a HyperLogLog
+sketch (``hll_sketch_agg``): each map task builds one small sketch per group
+and the sketches merge after the shuffle, so a group's cost does not grow with
+its rows. The estimate's relative standard error at ``lg_k = 14`` is under 1 %.
+Groups whose estimate is below ``exact_below`` are counted exactly instead, by
+a two-level aggregation (distinct pairs, then a count) restricted to those
+groups, so small counts are exact.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def value_key(columns: Sequence[str]) -> Column:
+    """One comparable value for one or several columns (NULL if any is NULL)."""
+    if len(columns) == 1:
+        return F.col(columns[0])
+    present = F.lit(True)
+    for c in columns:
+        present = present & F.col(c).isNotNull()
+    # JSON of an array is injective: ("a,b", "c") and ("a", "b,c") stay apart.
+    return F.when(present, F.to_json(F.array(*[F.col(c).cast("string") for c in columns])))
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on ``keys`` where NULL equals NULL (NULL keys form groups here)."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        part = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = part if cond is None else cond & part
+    joined = left.join(renamed, cond, how)
+    return joined.drop(*[f"_r_{k}" for k in keys])
+
+
+def distinct_estimate(
+    df: DataFrame,
+    groups: Sequence[str],
+    values: Sequence[str],
+    out: str,
+    lg_k: int = 14,
+    exact_below: int = 1000,
+    extra_aggs: Sequence[Column] = (),
+) -> DataFrame:
+    """Per group: the (estimated) number of distinct non-NULL ``values``, as a double."""
+    keyed = df.select(*groups, value_key(values).alias("_v"))
+    sketched = keyed.groupBy(*groups).agg(
+        *extra_aggs,
+        F.count("_v").alias("_nonnull"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("_v", lg_k)).alias("_est"),
+    )
+    small = sketched.where((F.col("_nonnull") > 0) & (F.col("_est") < exact_below)).select(*groups)
+    exact = (
+        null_safe_join(keyed.where(F.col("_v").isNotNull()), small, groups, "left_semi")
+        .select(*groups, "_v")
+        .distinct()
+        .groupBy(*groups)
+        .agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    both = null_safe_join(sketched, exact, groups, "left")
+    estimate = F.when(F.col("_nonnull") == 0, F.lit(0)).otherwise(F.coalesce("_exact", "_est"))
+    return both.withColumn(out, estimate.cast("double")).drop("_nonnull", "_est", "_exact")
