@@ -44,10 +44,10 @@ def ingest_deal_lines(
     )
 
 
-# Facts each live report keeps: dimensions, whether units are summed, and a
-# filter applied to the lines first.
+# Facts each live report keeps: dimensions, whether units are summed, and the
+# country its lines are restricted to.
 REPORT_FACTS = {
-    "top_products": (["product_sold"], True, F.col("country") == "Netherlands"),
+    "top_products": (["product_sold"], True, "Netherlands"),
     "best_seller_by_country": (["country"], False, None),
     "customer_loyalty": (["company"], False, None),
 }
@@ -62,10 +62,10 @@ def run_facts_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep ``report``'s line facts current as deal-line files land."""
-    dims, units, keep = REPORT_FACTS[report]
+    dims, units, country = REPORT_FACTS[report]
     lines = read_deal_lines(spark, source, max_files_per_trigger)
-    if keep is not None:
-        lines = lines.where(keep)
+    if country is not None:
+        lines = lines.where(F.col("country") == country)
     return (
         line_facts(lines, dims, units=units)
         .writeStream.outputMode("update")
