@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dialtone.functions.parsing import is_blank, parse_amount, parse_id
 from dialtone.functions.time import unix_day
 from dialtone.operators.ordered import with_next
+from dialtone.session import scratch_path
 from dialtone.sources.tables import load_tables
 
 PROFILE_COLUMNS = ["id", "name", "address", "sales_amount"]
@@ -57,6 +58,22 @@ def split_upload(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+def write_upload(spark: SparkSession, updates: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
+    """Write accepted lines as typed rows and rejected lines with their reason.
+
+    Returns the status of every line, read back from what was written, so
+    accepted plus rejected lines account for the whole upload.
+    """
+    accepted, rejected = split_upload(updates)
+    accepted.write.mode("overwrite").parquet(accepted_path)
+    rejected.write.mode("overwrite").parquet(quarantine_path)
+    ok = spark.read.parquet(accepted_path).select(
+        "change_id", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason")
+    )
+    bad = spark.read.parquet(quarantine_path).select("change_id", F.lit(False).alias("accepted"), "reason")
+    return ok.unionByName(bad)
+
+
 def accepted_changes(updates: DataFrame) -> DataFrame:
     return split_upload(updates)[0]
 
@@ -125,7 +142,10 @@ def profile_updates_typed_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_upload_quarantine_at(spark: SparkSession, folder: str) -> DataFrame:
-    return profile_upload_quarantine(load_tables(spark, folder, "profile_updates")["profile_updates"])
+    """Validate the upload, writing accepted and quarantined lines under the shared folder."""
+    root = scratch_path(spark, "profile-upload")
+    updates = load_tables(spark, folder, "profile_updates")["profile_updates"]
+    return write_upload(spark, updates, f"{root}/accepted", f"{root}/quarantine")
 
 
 def profile_upsert_at(spark: SparkSession, folder: str) -> DataFrame:
