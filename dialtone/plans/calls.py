@@ -29,9 +29,14 @@ SUCCESS = "success"
 
 
 def distinct_calls(calls: DataFrame, *columns: str) -> DataFrame:
-    """One event per ``call_id`` with the given columns (all columns by default)."""
+    """One event per ``call_id`` with the given columns (all columns by default).
+
+    Redelivered events are exact copies, so the distinct rows of any column
+    set that includes ``call_id`` are one row per call. ``distinct`` is a hash
+    aggregate on those columns: copies already collapse in each map task.
+    """
     cols = ["call_id", *[c for c in columns if c != "call_id"]] if columns else calls.columns
-    return calls.select(*cols).dropDuplicates(["call_id"])
+    return calls.select(*cols).distinct()
 
 
 def _success() -> F.Column:
