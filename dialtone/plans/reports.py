@@ -17,7 +17,7 @@ tables and run the report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtone.functions.address import ZIP_PATTERN, split_address
@@ -134,8 +134,8 @@ def department_sales_share(activity: DataFrame, profiles: DataFrame) -> DataFram
     per_area = joined.groupBy("area").agg(
         F.count(F.lit(1)).alias("agents"), F.sum(money("sales_amount")).alias("_sales")
     )
-    # The overall sum is one number over a handful of department rows.
-    overall = F.sum("_sales").over(_whole_table())
+    # The overall sum is a one-value subquery, not a window over all rows.
+    overall = per_area.agg(F.sum("_sales")).scalar()
     share = F.try_divide(F.col("_sales") * F.lit(100), F.when(overall != 0, overall))
     return per_area.select(
         "area",
@@ -145,10 +145,6 @@ def department_sales_share(activity: DataFrame, profiles: DataFrame) -> DataFram
     )
 
 
-def _whole_table():
-    return Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
 def top_performers(activity: DataFrame, profiles: DataFrame, n: int = 3, min_rate: float = 75.0) -> DataFrame:
     """Up to ``n`` agents per department with a success rate above ``min_rate``.
 
