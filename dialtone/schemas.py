@@ -1,6 +1,6 @@
 """Declared schemas of the input tables and conforming a table to them.
 
-Column names are the data contract. Conforming binds columns by name, never by
+Column names are fixed by the data. Conforming binds columns by name, never by
 position: text columns are converted with ``try_cast`` (a value that does not
 parse becomes NULL, also with ANSI mode on), numeric columns keep their width
 unless the declared type is a double, and extra columns pass through.

@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from dialtone.plans import reference_sql_names
+from dialtone.plans import query_sql_names
 
 MODULES = ["reports", "quality", "calls", "profiles", "scorecard", "estimates"]
 
@@ -18,7 +18,7 @@ def batch_queries():
     for mod in MODULES:
         m = importlib.import_module(f"dialtone.plans.{mod}")
         for name in dir(m):
-            if name.endswith("_at") and name[:-3] in reference_sql_names() + [
+            if name.endswith("_at") and name[:-3] in query_sql_names() + [
                 "distinct_companies_approx",
                 "agent_reach_approx",
                 "quantity_quantiles_approx",

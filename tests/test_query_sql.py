@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from dialtone.plans import reference_sql, reference_sql_names
+from dialtone.plans import query_sql, query_sql_names
 from tests.compare import assert_same, duckdb_rows
 
 PLAN_MODULES = [
@@ -31,12 +31,12 @@ def find_query(name):
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", query_sql_names())
 def test_query_matches_sql(spark, name, folder_name):
     import os
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
     df = find_query(name)(spark, folder)
-    cols, expected = duckdb_rows(folder, reference_sql(name))
+    cols, expected = duckdb_rows(folder, query_sql(name))
     assert df.columns == cols
     assert_same(df.collect(), expected, ordered=name in ORDERED)
