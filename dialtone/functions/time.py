@@ -56,3 +56,10 @@ def seconds_between(start, end) -> Column:
     """Whole seconds from ``start`` to ``end`` (fractions dropped)."""
     gap = F.unix_micros(_c(end)) - F.unix_micros(_c(start))
     return ((gap - F.pmod(gap, F.lit(MICROS_PER_SECOND))) / F.lit(MICROS_PER_SECOND)).cast("bigint")
+
+
+def time_bucket(ts, hours: int) -> Column:
+    """Index of the ``hours``-wide UTC slice holding a timestamp (days for 24)."""
+    micros = F.unix_micros(_c(ts))
+    width = hours * MICROS_PER_HOUR
+    return ((micros - F.pmod(micros, F.lit(width))) / F.lit(width)).cast("bigint")

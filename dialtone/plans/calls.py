@@ -19,7 +19,7 @@ from dialtone.functions.time import (
     hour_of_day_utc,
     hour_start_utc,
     seconds_between,
-    unix_day,
+    time_bucket,
     week_start_utc,
 )
 from dialtone.operators.ordered import running_max_across_buckets, with_previous
@@ -166,17 +166,19 @@ def call_duration_stats(calls: DataFrame) -> DataFrame:
     )
 
 
-def call_sessions(calls: DataFrame, break_minutes: int = 30) -> DataFrame:
+def call_sessions(calls: DataFrame, break_minutes: int = 30, bucket_hours: int = 24) -> DataFrame:
     """Each agent's calls grouped into sessions split by breaks over ``break_minutes``.
 
     A call starts a session when it is the agent's first or comes more than
     the break after the previous call; exactly the break stays in the session.
-    Sessions may cross midnight. Neighbours are found per agent and UTC day
-    (see ``dialtone.operators.ordered``), so no task holds all of one agent's
-    calls.
+    Sessions may cross midnight. Neighbours are found per agent and time
+    bucket (``bucket_hours`` wide, a UTC day by default; see
+    ``dialtone.operators.ordered``), so no task holds all of one agent's calls.
     """
     order = ["called_at", "call_id"]
-    rows = distinct_calls(calls, "caller_id", "called_at", "outcome").withColumn("_day", unix_day("called_at"))
+    rows = distinct_calls(calls, "caller_id", "called_at", "outcome").withColumn(
+        "_day", time_bucket("called_at", bucket_hours)
+    )
     rows = with_previous(rows, "caller_id", "_day", order, "called_at", "_prev")
     gap = F.unix_micros(F.col("called_at")) - F.unix_micros(F.col("_prev"))
     starts = rows.withColumn(

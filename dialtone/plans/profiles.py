@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtone.functions.parsing import is_blank, parse_amount, parse_id
-from dialtone.functions.time import unix_day
+from dialtone.functions.time import time_bucket
 from dialtone.operators.ordered import with_next
 from dialtone.session import scratch_path
 from dialtone.sources.tables import load_tables
@@ -113,14 +113,15 @@ def profile_upsert(profiles: DataFrame, updates: DataFrame) -> DataFrame:
     return merge_profiles(profiles, latest_changes(accepted_changes(updates)))
 
 
-def profile_history(updates: DataFrame) -> DataFrame:
+def profile_history(updates: DataFrame, bucket_hours: int = 24) -> DataFrame:
     """Every accepted change as a version valid until the agent's next change.
 
     Versions are ordered by ``changed_at`` then ``change_id``; late uploads
     take their place by ``changed_at``. The next change is found per agent and
-    UTC day, so an agent with many changes does not fill one task.
+    time bucket (a UTC day by default), so an agent with many changes does not
+    fill one task.
     """
-    accepted = accepted_changes(updates).withColumn("_day", unix_day("changed_at"))
+    accepted = accepted_changes(updates).withColumn("_day", time_bucket("changed_at", bucket_hours))
     versions = with_next(accepted, "id", "_day", ["changed_at", "change_id"], "changed_at", "valid_to")
     return versions.select(
         "id",

@@ -156,3 +156,18 @@ def test_call_success_model_quality(spark):
     mean_p, share = joined.agg(F.avg("p_success"), F.avg("label")).first()
     assert abs(mean_p - share) <= 0.05
     assert joined.where((F.col("p_success") < 0) | (F.col("p_success") > 1)).isEmpty()
+
+
+@pytest.mark.parametrize("hours", [1, 24, 24 * 7])
+def test_session_and_history_buckets_do_not_change_results(spark, hours):
+    from dialtone.plans import calls, profiles
+
+    folder = folder_of("odd")
+    call_log = load_table(spark, folder, "call_log")
+    assert Counter(calls.call_sessions(call_log, bucket_hours=hours).collect()) == Counter(
+        calls.call_sessions(call_log).collect()
+    )
+    updates = load_table(spark, folder, "profile_updates")
+    assert Counter(profiles.profile_history(updates, bucket_hours=hours).collect()) == Counter(
+        profiles.profile_history(updates).collect()
+    )
