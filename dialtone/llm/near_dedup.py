@@ -223,7 +223,8 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         .groupBy(F.pmod(F.xxhash64("key", "cell"), F.lit(tasks)))
         .applyInPandas(_near_signatures(distance), "a long, b long")
     )
-    families = connected_components(near)
+    # Many keys propose the same links.
+    families = connected_components(saved(near.distinct(), "near"))
     size = F.count(F.lit(1)).over(Window.partitionBy("component"))
     members = (
         families.withColumn("size", size)
@@ -236,7 +237,7 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         .groupBy("component", "cell")
         .applyInPandas(_similar_texts(shingle_words, percent), "a long, b long")
     )
-    groups = connected_components(links)
+    groups = connected_components(saved(links.distinct(), "links"))
     named = sets.join(groups, "node", "left").select(
         "set_hash", "first_id", F.coalesce("component", "node").alias("component")
     )
