@@ -29,9 +29,9 @@ from dialtone.session import scratch_path
 
 # Stands after each document's words, and before its first one.
 END = np.uint64(0x5851F42D4C957F2D)
-# Tokens for each counting task, and documents for each pack.
+# Tokens for each counting task, and characters for each pack (more only where one document has more).
 TOKENS_PER_TASK = 3_000_000
-PACK = 10_000
+PACK = 8_000_000
 # Seven parts of the documents: one is never learned from, one is left out of the counts that the weights are fitted on.
 PARTS, HELD_OUT, LEFT_OUT = 7, 2, 3
 # The posterior shares of the estimates are taken at ratios rounded to an eighth of a doubling.
@@ -45,9 +45,8 @@ def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         rows = batch.to_pandas()
         for left_out, own in rows.groupby(rows["part"] == LEFT_OUT):
-            for a in range(0, len(own), PACK):
-                part = own.iloc[a : a + PACK]
-                hashes, offsets = word_hashes(part["text"])
+            for _, part in own.groupby(own["text"].str.len().fillna(0).cumsum() // PACK):
+                _, offsets = word_hashes(part["text"])
                 text = "\n".join(part["text"].fillna("")).encode()
                 yield pa.RecordBatch.from_pydict(
                     {
