@@ -9,7 +9,7 @@ Subpackages:
 
 - ``sources``   table loading, conforming by column name, CSV scan and sink
 - ``functions`` column expressions: rates, money, address splitting, text parsing
-- ``operators`` joins, grouped metrics, rankings, sketches, ordered windows, graphs
+- ``operators`` joins, grouped metrics, rankings, distinct counts, ordered windows, graphs
 - ``plans``     the reports and jobs built from them
 - ``streaming`` Structured Streaming versions of the incremental jobs
 """

@@ -34,9 +34,10 @@ def is_blank(c) -> Column:
 
 
 def parse_id(c) -> Column:
-    """A positive 64-bit id from digits (leading zeros allowed), else NULL."""
+    """A positive 64-bit id from digits (leading zeros allowed), else NULL; zero is no id."""
     s = strip_space(c)
-    return F.when(s.rlike(ID_PATTERN), s.try_cast("bigint"))
+    value = s.try_cast("bigint")
+    return F.when(s.rlike(ID_PATTERN) & (value > 0), value)
 
 
 def parse_amount(c) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtone.session import scratch_path
@@ -41,15 +41,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     before = None
     while True:
-        seen = Observation()
         path = scratch_path(spark, "components")
-        _toward_smallest(links).observe(
-            seen, F.count(F.lit(1)).alias("links"), F.bit_xor(F.xxhash64("high", "low")).alias("digest")
-        ).write.parquet(path)
+        _toward_smallest(links).write.parquet(path)
         links = spark.read.schema("high long, low long").parquet(path)
-        if seen.get == before or not seen.get["links"]:
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
+        if now == before or now[0] == 0:
             break
-        before = seen.get
+        before = now
     return nodes.join(links, nodes["node"] == links["high"], "left").select(
         "node", F.coalesce("low", "node").alias("component")
     )

@@ -6,7 +6,7 @@ once as Parquet under the session's shared checkpoint folder, so the eight
 reports scan columnar data with pruning instead of parsing the CSV eight
 times, and a lost executor re-reads files instead of re-parsing CSV.
 
-Reports run in order. Each is written with ``overwrite`` into a folder named
+Reports run in order. Each file's records stand in the report's own order. Each is written with ``overwrite`` into a folder named
 after it, as one CSV file with a header; Spark replaces whatever the folder
 held, including the leftovers of a stopped run. A failing report stops the
 job and the folders written before it stay.
@@ -14,14 +14,18 @@ job and the folders written before it stay.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtone.plans import reports as R
+from dialtone.operators.ranking import asc, desc
 from dialtone.schemas import TABLES
-from dialtone.session import scratch_path
+from dialtone.session import scratch_path, shared_dir
+from dialtone.sources.tables import load_table, load_tables
 from dialtone.sources.csv import read_csv_table, read_csv_text, write_csv, write_single_csv
 
 ACTIVITY, PROFILES, LINES = R.ACTIVITY, R.PROFILES, R.LINES
@@ -40,14 +44,50 @@ REPORTS: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] = {
 }
 
 
-def read_inputs(spark: SparkSession, inputs: dict[str, str]) -> dict[str, DataFrame]:
+# The order of each report's records in its file; a minus means largest first.
+ORDERS = {
+    "department_top_sellers": ["-sales_amount", "id", "calls_made", "calls_successful", "name", "address"],
+    "department_addresses": ["city", "zip_code", "street_and_house_no"],
+    "department_summary": ["-total_sales", "area"],
+    "top_performers": ["area", "rank"],
+    "top_products": ["area", "rank"],
+    "best_seller_by_country": ["country"],
+    "department_efficiency": ["country", "-success_rate", "area"],
+    "customer_loyalty": ["area"],
+}
+
+# For the ranked reports: what is ranked, within which group, and by what.
+RANKED = {
+    "department_top_sellers": ("area", "name", "sales_amount"),
+    "top_performers": ("area", "name", "success_rate"),
+    "top_products": ("area", "product_sold", "total_quantity_sold"),
+    "best_seller_by_country": ("country", "name", "total_sales"),
+    "department_efficiency": ("country", "area", "success_rate"),
+    "customer_loyalty": ("area", "name", "total_sales_to_company"),
+}
+
+
+def write_report(report: str, result: DataFrame, path: str) -> None:
+    """Write a report as one CSV file in its order."""
+    order = [desc(c[1:]) if c.startswith("-") else asc(c) for c in ORDERS[report]]
+    write_single_csv(result, path, sort_by=order)
+
+
+def read_inputs(spark: SparkSession, inputs: dict[str, str], multi_line: bool = True) -> dict[str, DataFrame]:
     """The three CSV inputs, typed by header name; only present columns are typed."""
-    return {name: read_csv_table(spark, inputs[name], TABLES[name], required=[], table=name) for name in INPUTS}
+    return {
+        name: read_csv_table(spark, inputs[name], TABLES[name], required=[], table=name, multi_line=multi_line)
+        for name in INPUTS
+    }
+
 
+def stage_inputs(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Write typed inputs once as Parquet in the shared folder and read them back.
 
-def stage_inputs(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write typed inputs once as Parquet in the shared folder and read them back."""
-    root = scratch_path(spark, "report-batch-inputs")
+    Every output folder has one place there, which each run overwrites, so
+    copies do not pile up.
+    """
+    root = f"{shared_dir(spark)}/dialtone/report-inputs-{hashlib.sha256(out_dir.encode()).hexdigest()[:24]}"
     staged = {}
     for name, df in tables.items():
         path = f"{root}/{name}"
@@ -57,44 +97,73 @@ def stage_inputs(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str,
 
 
 def run_report_batch(
-    spark: SparkSession, inputs: dict[str, str], out_dir: str, reports: list[str] | None = None
+    spark: SparkSession,
+    inputs: dict[str, str],
+    out_dir: str,
+    reports: list[str] | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Run the reports on the CSV ``inputs`` (table name -> folder) into ``out_dir``.
 
     Returns ``(report, row_count)`` with the data rows counted from the
-    written files.
+    written files. Set ``multi_line`` to false for inputs without line breaks
+    inside fields; their files are then split among tasks.
     """
-    tables = stage_inputs(spark, read_inputs(spark, inputs))
+    tables = stage_inputs(spark, read_inputs(spark, inputs, multi_line), out_dir)
     counts = []
     for name in reports or list(REPORTS):
         R.check_inputs(name, tables)
         result = REPORTS[name](tables)
         path = f"{out_dir.rstrip('/')}/{name}"
-        write_single_csv(result, path, sort_by=result.columns)
+        write_report(name, result, path)
         counts.append((name, read_csv_text(spark, path).count()))
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
 def preview_reports(spark: SparkSession, out_dir: str, n: int = 20, reports: list[str] | None = None) -> DataFrame:
-    """The first ``n`` rows of each written report, as ``(report, row, values)``.
+    """The first ``n`` records of each written report, as ``(report, row, values)``.
 
-    ``values`` is the row as JSON text; rows are numbered in the order of all
-    their columns so that the preview is the same on every run.
+    ``row`` is the record's place in the file, from 1, and ``values`` the record as JSON text.
     """
     frames = []
     for name in reports or list(REPORTS):
-        df = read_csv_text(spark, f"{out_dir.rstrip('/')}/{name}")
-        first = df.orderBy(*[F.col(c).asc_nulls_last() for c in df.columns]).limit(n)
+        df = read_in_file_order(spark, f"{out_dir.rstrip('/')}/{name}", "row").where(F.col("row") <= n)
+        values = F.to_json(F.struct(*[c for c in df.columns if c != "row"]))
+        frames.append(df.select(F.lit(name).alias("report"), "row", values.alias("values")))
+    return reduce(DataFrame.unionByName, frames)
+
+
+def read_in_file_order(spark: SparkSession, path: str, place: str) -> DataFrame:
+    """A report's single file as text, with each record's ``place`` in it, from 1.
+
+    Files whose fields may hold line breaks are read by one task, in order.
+    """
+    return read_csv_text(spark, path, keep_empty=True).withColumn(place, F.monotonically_increasing_id() + 1)
+
+
+def ordered_report_files(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write the ranked reports, best first, and return their records as they stand in the files.
+
+    Returns ``report, line_no, group_value, item, value``.
+    """
+    frames = []
+    for name, (group, item, value) in RANKED.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        write_report(name, REPORTS[name](tables), path)
         frames.append(
-            first.select(
+            read_in_file_order(spark, path, "line_no").select(
                 F.lit(name).alias("report"),
-                F.to_json(F.struct(*df.columns)).alias("values"),
+                "line_no",
+                F.col(group).alias("group_value"),
+                F.col(item).alias("item"),
+                F.col(value).try_cast("double").alias("value"),
             )
         )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, frames)
+
+
+def ordered_report_files_at(spark: SparkSession, folder: str) -> DataFrame:
+    return ordered_report_files(spark, load_tables(spark, folder, *INPUTS), scratch_path(spark, "report-files"))
 
 
 def csv_round_trip(spark: SparkSession, profiles: DataFrame, folder: str) -> DataFrame:
@@ -105,7 +174,5 @@ def csv_round_trip(spark: SparkSession, profiles: DataFrame, folder: str) -> Dat
 
 def csv_round_trip_at(spark: SparkSession, folder: str) -> DataFrame:
     """Round trip of the agent profiles through a fresh CSV folder in the shared folder."""
-    from dialtone.sources.tables import load_table
-
     profiles = load_table(spark, folder, PROFILES)
     return csv_round_trip(spark, profiles, scratch_path(spark, "profiles-csv"))

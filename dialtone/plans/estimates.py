@@ -1,8 +1,7 @@
 """Estimates, samples and heavy hitters over deal lines.
 
-These answer "about how many" questions cheaply at any scale: distinct counts
-come from mergeable sketches (exact for small groups), quantiles from Spark's
-streaming quantile summaries, and samples from independent per-row draws.
+Distinct counts are exact, in two aggregation levels; quantiles come from
+Spark's streaming quantile summaries, and samples from independent per-row draws.
 """
 
 from __future__ import annotations
@@ -10,22 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialtone.operators.sketches import distinct_estimate
+from dialtone.operators.distinct import distinct_counts
 from dialtone.sources.tables import load_table
 
 
 def distinct_companies_approx(lines: DataFrame) -> DataFrame:
-    """Per buyer country: lines and the estimated number of distinct companies."""
-    return distinct_estimate(
-        lines, ["country"], ["company"], "companies", extra_aggs=[F.count(F.lit(1)).alias("lines")]
-    ).select("country", "lines", "companies")
+    """Per buyer country: lines and the number of distinct companies."""
+    return distinct_counts(lines, "country", ["company"], "companies")
 
 
 def agent_reach_approx(lines: DataFrame) -> DataFrame:
-    """Per agent: lines and the estimated number of distinct contact persons."""
-    return distinct_estimate(
-        lines, ["caller_id"], ["company", "recipient"], "recipients", extra_aggs=[F.count(F.lit(1)).alias("lines")]
-    ).select("caller_id", "lines", "recipients")
+    """Per agent: lines and the number of distinct contact persons."""
+    return distinct_counts(lines, "caller_id", ["company", "recipient"], "recipients")
 
 
 def quantity_quantiles_approx(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -62,10 +57,13 @@ def sample_by_country(lines: DataFrame, fraction: float = 0.01, seed: int = 42)
     """Each line kept independently with probability ``fraction``.
 
     Every country's lines are drawn alike, so each country is sampled at the
-    same rate. The draw depends only on the seed and the input files, so a
-    fixed seed gives the same sample on every run over the same input.
+    same rate. A line is drawn by a hash of the seed and its place in its file,
+    so a fixed seed gives the same sample however the files are split among
+    tasks. ``lines`` must come straight from files.
     """
-    return lines.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    buckets = 1_000_000_000
+    return lines.where(F.pmod(draw, F.lit(buckets)) < int(fraction * buckets))
 
 
 def distinct_companies_approx_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,9 @@
 """Agents connected through the companies they sell to.
 
-Agents and companies form a bipartite graph with one edge per distinct
-(agent, non-NULL company) pair. Each agent's component is labelled with the
-smallest agent id reachable from it. Labels spread by min-label propagation:
-every round, a company takes the smallest label of its agents and every agent
-the smallest label of its companies. Both steps are partially aggregated
-group-bys, so a company with many agents costs a row per task. Rounds repeat
-until no label changes (at most the graph's diameter); each round's labels
-are checkpointed to the shared folder, which cuts the lineage and lets a lost
-executor resume from the last round.
+Agents who sell to the same (non-NULL) company belong together, and so does
+whoever is linked to them by another company. Each company links its agents to
+the one with the smallest id, so a company with many agents costs a link each;
+a component is named after its smallest agent id.
 """
 
 from __future__ import annotations
@@ -16,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialtone.operators.components import connected_components
 from dialtone.sources.tables import load_table
 
 
@@ -26,22 +22,14 @@ def company_edges(lines: DataFrame) -> DataFrame:
 
 def connected_agents(lines: DataFrame) -> DataFrame:
     """``caller_id, component, agents`` for every agent of ``lines``."""
-    edges = company_edges(lines).checkpoint()
-    labels = lines.select("caller_id").distinct().withColumn("label", F.col("caller_id")).checkpoint()
-    while True:
-        company_label = edges.join(labels, "caller_id").groupBy("company").agg(F.min("label").alias("clabel"))
-        offered = edges.join(company_label, "company").groupBy("caller_id").agg(F.min("clabel").alias("offer"))
-        offer = F.coalesce("offer", "label")
-        updated = (
-            labels.join(offered, "caller_id", "left")
-            .select("caller_id", F.least("label", offer).alias("label"), (offer < F.col("label")).alias("changed"))
-            .checkpoint()
-        )
-        labels = updated.drop("changed")
-        if updated.where("changed").isEmpty():
-            break
-    sizes = labels.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("agents"))
-    return labels.join(sizes, labels["label"] == sizes["component"]).select("caller_id", "component", "agents")
+    edges = company_edges(lines)
+    first = edges.groupBy("company").agg(F.min("caller_id").alias("first"))
+    labels = connected_components(edges.join(first, "company").select("caller_id", "first"))
+    # Agents without a company are on their own.
+    agents = lines.select("caller_id").distinct().join(labels, F.col("caller_id") == F.col("node"), "left")
+    agents = agents.select("caller_id", F.coalesce("component", "caller_id").alias("component"))
+    sizes = agents.groupBy("component").agg(F.count(F.lit(1)).alias("agents"))
+    return agents.join(sizes, "component").select("caller_id", "component", "agents")
 
 
 def agent_company_components_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,10 @@ LINES = "deal_lines"
 
 # Columns each report reads, per input table.
 READS = {
-    "department_top_sellers": {ACTIVITY: ["id", "area"], PROFILES: ["id", "sales_amount"]},
+    "department_top_sellers": {
+        ACTIVITY: ["id", "area", "calls_made", "calls_successful"],
+        PROFILES: ["id", "name", "address", "sales_amount"],
+    },
     "department_addresses": {ACTIVITY: ["id", "area"], PROFILES: ["id", "address"]},
     "department_summary": {
         ACTIVITY: ["id", "area", "calls_made", "calls_successful"],
@@ -136,12 +139,14 @@ def department_sales_share(activity: DataFrame, profiles: DataFrame) -> DataFram
     )
     # The overall sum is a one-value subquery, not a window over all rows.
     overall = per_area.agg(F.sum("_sales")).scalar()
-    share = F.try_divide(F.col("_sales") * F.lit(100), F.when(overall != 0, overall))
-    return per_area.select(
+    # Whole hundredths of a percent, half up, in one division: rounding a rounded quotient can go astray.
+    hundredths = F.expr("(abs(_sales) * 20000 + abs(_all)) div (2 * abs(_all))")
+    share = F.when(F.col("_all") != 0, F.signum("_sales") * F.signum("_all") * hundredths / 100)
+    return per_area.withColumn("_all", overall).select(
         "area",
         "agents",
         money_out("_sales").alias("total_sales"),
-        F.round(share, 2).cast("double").alias("share_pct"),
+        share.cast("double").alias("share_pct"),
     )
 
 

@@ -12,6 +12,8 @@ By default an empty field, quoted or not, reads as NULL. With
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,16 +46,16 @@ WRITE_OPTIONS = {
 }
 
 
-# A field value that never occurs in data; set as the reader's NULL marker it
-# lets only unquoted empty fields become NULL.
-_NO_VALUE = "\u0000"
-
+def read_csv_text(spark: SparkSession, path: str, keep_empty: bool = False, multi_line: bool = True) -> DataFrame:
+    """Every column of a CSV folder with a header, as text, named by the header.
 
-def read_csv_text(spark: SparkSession, path: str, keep_empty: bool = False) -> DataFrame:
-    """Every column of a CSV folder with a header, as text, named by the header."""
-    options = dict(READ_OPTIONS)
+    Without ``multi_line``, no field may hold a line break, and large files are
+    split among tasks.
+    """
+    options = dict(READ_OPTIONS, multiLine=str(multi_line).lower())
     if keep_empty:
-        options.update(nullValue=_NO_VALUE, emptyValue="")
+        # A NULL marker that no field has lets only unquoted empty fields become NULL.
+        options.update(nullValue=uuid.uuid4().hex, emptyValue="")
     return spark.read.options(**options).csv(path)
 
 
@@ -64,9 +66,10 @@ def read_csv_table(
     required=None,
     table: str = "table",
     keep_empty: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a CSV folder and, given a schema, type its columns by header name."""
-    df = read_csv_text(spark, path, keep_empty=keep_empty)
+    df = read_csv_text(spark, path, keep_empty=keep_empty, multi_line=multi_line)
     if schema is None:
         return df
     return conform(df, schema, required=required, table=table)

@@ -171,3 +171,29 @@ def test_session_and_history_buckets_do_not_change_results(spark, hours):
     assert Counter(profiles.profile_history(updates, bucket_hours=hours).collect()) == Counter(
         profiles.profile_history(updates).collect()
     )
+
+
+def test_sample_is_the_same_however_files_are_split(spark, tmp_path):
+    from dialtone.schemas import DEAL_LINES
+
+    rows = [(i, 1, "Acme", None, None, "Belgium", "Mouse", 1) for i in range(20_000)]
+    path = str(tmp_path / "lines")
+    spark.createDataFrame(rows, DEAL_LINES).coalesce(1).write.option("parquet.block.size", 20_000).parquet(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    samples = []
+    try:
+        for size in ("128m", "8k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            samples.append({r.id for r in estimates.sample_by_country(spark.read.parquet(path), 0.05).collect()})
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert samples[0] == samples[1]
+    assert 800 < len(samples[0]) < 1200
+
+
+def test_components_of_a_long_chain(spark):
+    from dialtone.operators.components import connected_components
+
+    edges = [(i, i + 1) for i in range(300)] + [(1000, 1001), (7, 7), (None, 5)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert got == {**dict.fromkeys(range(301), 0), 1000: 1000, 1001: 1000}
