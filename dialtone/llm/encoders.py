@@ -3,6 +3,9 @@
 A text is cut at single spaces into chunks whose tokens do not depend on their
 surroundings; each distinct chunk of a batch is encoded once and kept for the
 next batches, and the texts' ids are gathered from those.
+
+Ids equal those of the tokenizers' own libraries, but for characters that
+Unicode assigned after those libraries were made, which may split elsewhere.
 """
 
 from __future__ import annotations
@@ -45,7 +48,7 @@ class ChunkEncoder:
     """Token ids of texts; subclasses say how texts split into chunks and how new chunks are encoded."""
 
     # Kept chunks are dropped beyond this number, which bounds the memory of a task.
-    max_kept = 500_000
+    max_kept = 300_000
 
     def __init__(self) -> None:
         self._forget()

@@ -37,13 +37,16 @@ PARTS, HELD_OUT, LEFT_OUT = 7, 2, 3
 # The posterior shares of the estimates are taken at ratios rounded to an eighth of a doubling.
 STEPS = 8
 
-_PACKS = "left_out boolean, doc_ids array<long>, held_out array<boolean>, n_words array<long>, words binary"
+_PACKS = "left_out boolean, doc_ids array<long>, named array<boolean>, held_out array<boolean>, n_words array<long>, words binary"
 
 
 def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Packs of documents with their texts compressed together; those left out of the counts go apart."""
     for batch in batches:
-        rows = batch.to_pandas()
+        rows = batch.drop_columns(["doc_id"]).to_pandas()
+        # Ids stay whole numbers; those that are missing count as 0 and are marked.
+        rows["named"] = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
+        rows["doc_id"] = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)
         for left_out, own in rows.groupby(rows["part"] == LEFT_OUT):
             for _, part in own.groupby(own["text"].str.len().fillna(0).cumsum() // PACK):
                 _, offsets = word_hashes(part["text"])
@@ -51,7 +54,8 @@ def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield pa.RecordBatch.from_pydict(
                     {
                         "left_out": [bool(left_out)],
-                        "doc_ids": [part["doc_id"].astype("Int64").tolist()],
+                        "doc_ids": [part["doc_id"].to_numpy()],
+                        "named": [part["named"].to_numpy()],
                         "held_out": [(part["part"] == HELD_OUT).tolist()],
                         "n_words": [np.diff(offsets)],
                         "words": [zlib.compress(text, 1)],
@@ -60,6 +64,7 @@ def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                         [
                             ("left_out", pa.bool_()),
                             ("doc_ids", pa.list_(pa.int64())),
+                            ("named", pa.list_(pa.bool_())),
                             ("held_out", pa.list_(pa.bool_())),
                             ("n_words", pa.list_(pa.int64())),
                             ("words", pa.binary()),
@@ -215,7 +220,7 @@ def _scorer(weights: np.ndarray, n: int, distinct: int):
         seen = words[tokens.word]
         return pd.DataFrame(
             {
-                "doc_id": pd.array(list(pack["doc_ids"]), dtype="Float64").astype("Int64"),
+                "doc_id": pd.arrays.IntegerArray(np.array(pack["doc_ids"]), ~np.array(pack["named"], dtype=bool)),
                 "held_out": pack["held_out"],
                 "n_tokens": np.asarray(pack["n_words"]) + 1,
                 "n_known": by_document(seen > 0).astype(np.int64),
