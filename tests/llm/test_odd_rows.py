@@ -9,8 +9,7 @@ from dialtone.llm import bpe, exact_dedup, line_dedup, near_dedup, ngram_lm, pac
 
 
 def classifier():
-    texts = ["you fool fool", "fine words", "other fine words", "fool again"]
-    return toxicity.train(texts * 3, np.array([1, 0, 0, 1] * 3))
+    return toxicity.Classifier(np.array([5]), np.array([1.0]), -8.0)
 
 
 def ranks():

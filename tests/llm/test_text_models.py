@@ -16,7 +16,7 @@ from dialtone.llm import ann, ngram_lm, pii, secrets, toxicity
 def test_personal_data_by_form(spark):
     # Numbers and addresses are made up.
     texts = [
-        "a@b.c_d@e.f x@y.zz", "é a.b@c-d.e.f. 1.2.3.4.5.6.7.8 999.1.1.1 0255.1.1.01", "4111 1111 1111 1111 4111-1111-1111-1112",
+        "a@b.c_d@e.f x@y.zz", "é a.b@c-d.e.f. 1.2.3.4.5.6.7.8 999.1.1.1 0255.1.1.01", "4111 1111 1111 1111, 4111-1111-1111-1112",
         "+1 (555) 123-4567. +12", "𝒳𝒳 a@b.co 😀 +49 30 1234567 ", "@@@ a@.b a@b..c", "Please call Mr. John Smith",
     ]
     found = pii.personal_data_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
