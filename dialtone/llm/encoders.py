@@ -87,7 +87,7 @@ class ChunkEncoder:
         return gather(self._ids, starts[at], counts), ends[offsets_of(per_text)]
 
 
-def slices(texts: pa.Array, most_bytes: int = 16 << 20) -> Iterator[tuple[int, int]]:
+def slices(texts: pa.Array, most_bytes: int = 8 << 20) -> Iterator[tuple[int, int]]:
     """Consecutive row ranges of about ``most_bytes`` of text each (one row at least)."""
     sizes = np.cumsum(pc.binary_length(texts.fill_null("")).to_numpy(zero_copy_only=False))
     start = 0

@@ -87,7 +87,7 @@ class Tokens:
 
 def _read_tokens(pack: dict) -> Tokens:
     n_words = np.asarray(pack["n_words"], dtype=np.int64)
-    hashes, _ = word_hashes([zlib.decompress(pack["words"]).decode()])
+    hashes, _ = word_hashes(zlib.decompress(pack["words"]).decode().split("\n"))
     tokens = np.insert(hashes, np.cumsum(n_words), END)
     words, word = np.unique(tokens, return_inverse=True)
     before = np.append(np.searchsorted(words, END), word[:-1])

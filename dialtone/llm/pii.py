@@ -133,7 +133,8 @@ def estimate_truth(patterns: list[tuple[str, tuple[int, ...], int]], rounds: int
     truth = [1 / (1 + math.exp(-1.5 * sum(votes))) for _, votes, _ in patterns]
     for _ in range(rounds):
         share: dict[str, list[float]] = {}
-        rate = [{(side, v): 1.0 for side in (0, 1) for v in (-1, 0, 1)} for _ in LABELERS]
+        # To begin with, a labeler's vote is more likely right than wrong, by a few votes' weight.
+        rate = [{(side, v): 3.0 + (2 * side - 1) * 2 * v for side in (0, 1) for v in (-1, 0, 1)} for _ in LABELERS]
         for (kind, votes, n), p in zip(patterns, truth):
             own = share.setdefault(kind, [1.0, 1.0])
             for side, weight in ((1, n * p), (0, n * (1 - p))):

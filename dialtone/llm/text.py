@@ -17,7 +17,7 @@ _BYTES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 # Texts are hashed together up to this many bytes, so that memory stays bounded; a longer text goes alone.
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 1 << 20
 
 _powers = {}
 
@@ -63,24 +63,27 @@ def _hash_chunk(chunk: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, first_byte))
 
 
-def word_hashes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in order, and offsets: text i has hashes[offsets[i]:offsets[i + 1]]."""
-    hashes, counts, chunk, size = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)], [], 0
-
-    def flush() -> None:
-        if chunk:
-            found, count = _hash_chunk(chunk)
-            hashes.append(found)
-            counts.append(count)
-
+def in_chunks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+    """The texts' bytes, in lists that one array operation can hold."""
+    chunk, size = [], 0
     for text in texts:
         data = text.encode() if isinstance(text, str) else b""
         if chunk and size + len(data) > _CHUNK_BYTES:
-            flush()
+            yield chunk
             chunk, size = [], 0
         chunk.append(data)
         size += len(data) + 1
-    flush()
+    if chunk:
+        yield chunk
+
+
+def word_hashes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in order, and offsets: text i has hashes[offsets[i]:offsets[i + 1]]."""
+    hashes, counts = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)]
+    for chunk in in_chunks(texts):
+        found, count = _hash_chunk(chunk)
+        hashes.append(found)
+        counts.append(count)
     return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialtone.llm.text import RangeHashes
+from dialtone.llm.text import RangeHashes, in_chunks
 
 # Hashed features of words and their beginnings, and how many of them the classifier uses.
 SLOTS = 1 << 20
@@ -43,9 +43,8 @@ class Sentences:
     raw: bytes
 
 
-def read_sentences(texts: list[str | None]) -> Sentences:
+def read_sentences(data: list[bytes]) -> Sentences:
     """A sentence ends at a full stop, question or exclamation mark, or line end. Only sentences with words count."""
-    data = [(x or "").encode() for x in texts]
     text = b"\n" + b"\n".join(data) + b"\n"
     raw = np.frombuffer(text.lower(), dtype=np.uint8)
     apart = _APART[raw]
@@ -71,9 +70,12 @@ def read_sentences(texts: list[str | None]) -> Sentences:
     )
 
 
-def _in_parts(texts: list[str | None], size: int = 1000) -> Iterator[tuple[int, Sentences]]:
-    for a in range(0, len(texts), size):
-        yield a, read_sentences(texts[a : a + size])
+def _in_parts(texts: list[str | None]) -> Iterator[tuple[int, Sentences]]:
+    """The texts' sentences a part at a time, each with the place of its first text."""
+    start = 0
+    for chunk in in_chunks(texts):
+        yield start, read_sentences(chunk)
+        start += len(chunk)
 
 
 @dataclass
@@ -106,10 +108,11 @@ def train(texts: list[str | None], toxic: np.ndarray, rounds: int = 200) -> Clas
         np.add.at(seen, (toxic[a + pairs // SLOTS], pairs % SLOTS), 1)
     # The features whose presence tells most about the label: the log-likelihood ratio of their counts.
     totals = np.bincount(toxic, minlength=2)
-    rate = (seen + 0.5) / (totals[:, None] + 1)
     overall = (seen.sum(axis=0) + 0.5) / (len(texts) + 1)
-    tells = (seen * np.log(rate / overall)).sum(axis=0)
-    tells += ((totals[:, None] - seen) * np.log((1 - rate) / np.maximum(1 - overall, 1e-9))).sum(axis=0)
+    tells = np.zeros(SLOTS)
+    for own, total in zip(seen, totals):
+        rate = (own + 0.5) / (total + 1)
+        tells += own * np.log(rate / overall) + (total - own) * np.log((1 - rate) / np.maximum(1 - overall, 1e-9))
     tells[seen.sum(axis=0) < 3] = 0
     slots = np.sort(np.argsort(-tells, kind="stable")[:FEATURES])
     place = np.full(SLOTS, -1)
@@ -159,7 +162,7 @@ def document_scores(
     return scores
 
 
-def fit(docs: DataFrame, labels: DataFrame, most: int = 12_000) -> Classifier:
+def fit(docs: DataFrame, labels: DataFrame, most: int = 8_000) -> Classifier:
     """Train on ``labels`` (``doc_id, toxic``), or an even sample of about ``most`` of them where there are more."""
     labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where(
         "doc_id is not null and toxic in (0, 1)"
