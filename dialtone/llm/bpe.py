@@ -48,7 +48,7 @@ def encode_documents(docs: DataFrame, ranks_file: str, with_ids: bool = True) ->
             tokens[rank] = token
         text, decimals = Spelling(tokens), Spelling([b"%d," % i for i in range(len(tokens))])
         for batch in batches:
-            for a, b in slices(batch.column(1)):
+            for a, b in slices(batch.column(1), 8 << 20):
                 part = batch.slice(a, b - a)
                 ids, offsets = encoder.encode(part.column(1))
                 own = [ids[i:j] for i, j in zip(offsets[:-1].tolist(), offsets[1:].tolist())]

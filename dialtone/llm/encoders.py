@@ -48,7 +48,7 @@ class ChunkEncoder:
     """Token ids of texts; subclasses say how texts split into chunks and how new chunks are encoded."""
 
     # Kept chunks are dropped beyond this number, which bounds the memory of a task.
-    max_kept = 300_000
+    max_kept = 150_000
 
     def __init__(self) -> None:
         self._forget()
@@ -87,7 +87,7 @@ class ChunkEncoder:
         return gather(self._ids, starts[at], counts), ends[offsets_of(per_text)]
 
 
-def slices(texts: pa.Array, most_bytes: int = 8 << 20) -> Iterator[tuple[int, int]]:
+def slices(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
     """Consecutive row ranges of about ``most_bytes`` of text each (one row at least)."""
     sizes = np.cumsum(pc.binary_length(texts.fill_null("")).to_numpy(zero_copy_only=False))
     start = 0

@@ -27,7 +27,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 1
         encoder = WordVocabularyEncoder(tokenizer)
         for batch in batches:
             doc_ids, texts = batch.column(0), batch.column(1)
-            for a, b in slices(texts):
+            for a, b in slices(texts, 3 << 20):
                 ids, offsets = encoder.encode(texts.slice(a, b - a))
                 rows = []
                 for row, (start, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist()), a):
