@@ -1,7 +1,5 @@
 import pytest
 
-from tests.conftest import spark
-
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 # Columns that share their names with those the operators use inside.
 CLASHING = ["row_key", "key", "line", "site", "hash", "doc", "left", "drop", "node", "component", "weak", "base", "masked"]
