@@ -33,11 +33,3 @@ def line_facts(lines: DataFrame, dims: Sequence[str], units: bool = False) -> Da
     if units:
         aggs.append(F.sum("quantity").alias("units"))
     return lines.groupBy(KEY, *dims).agg(*aggs)
-
-
-def merge_facts(facts: DataFrame, dims: Sequence[str], units: bool = False) -> DataFrame:
-    """Re-aggregate partial facts (for example the deltas of several batches)."""
-    aggs = [F.sum("lines").alias("lines")]
-    if units:
-        aggs.append(F.sum("units").alias("units"))
-    return facts.groupBy(KEY, *dims).agg(*aggs)
