@@ -191,6 +191,27 @@ def call_sessions(calls: DataFrame, break_minutes: int = 30, bucket_hours: int =
     )
 
 
+def agent_sessions_summary(calls: DataFrame, break_minutes: int = 30) -> DataFrame:
+    """Per agent: sessions, days on which one began, sessions per such day and their mean length."""
+    micros = F.unix_micros("session_end") - F.unix_micros("session_start")
+    daily = (
+        call_sessions(calls, break_minutes)
+        .groupBy("caller_id", day_utc("session_start").alias("day"))
+        .agg(F.count(F.lit(1)).alias("sessions"), F.sum(micros).alias("micros"))
+    )
+    return (
+        daily.groupBy("caller_id")
+        .agg(F.sum("sessions").alias("sessions"), F.count("day").alias("active_days"), F.sum("micros").alias("micros"))
+        .select(
+            "caller_id",
+            "sessions",
+            "active_days",
+            (F.col("sessions") / F.col("active_days")).alias("sessions_per_day"),
+            (F.col("micros") / F.col("sessions") / 1e6).alias("mean_session_s"),
+        )
+    )
+
+
 def call_to_deal_conversion(calls: DataFrame, lines: DataFrame) -> DataFrame:
     """Per agent: successful calls, deal lines, and lines per successful call."""
     ok = (
@@ -257,5 +278,9 @@ def call_sessions_at(spark: SparkSession, folder: str) -> DataFrame:
     return call_sessions(*_t(spark, folder, "call_log"))
 
 
+def agent_sessions_summary_at(spark: SparkSession, folder: str) -> DataFrame:
+    return agent_sessions_summary(*_t(spark, folder, "call_log"))
+
+
 def call_to_deal_conversion_at(spark: SparkSession, folder: str) -> DataFrame:
     return call_to_deal_conversion(*_t(spark, folder, "call_log", "deal_lines"))

@@ -77,11 +77,15 @@ def apply_upload(spark: SparkSession, root: str, updates: DataFrame, quarantine:
     """Merge an upload's accepted lines into the table; quarantine the rest.
 
     Returns the new version. Rejected lines go to ``quarantine`` with their
-    reason.
+    reason, each once, however often an upload is applied.
     """
     version = committed_version(spark, root)
     table = current_table(spark, root)
     accepted, rejected = split_upload(updates)
+    try:
+        rejected = rejected.join(spark.read.parquet(quarantine).select("change_id"), "change_id", "left_anti")
+    except AnalysisException:
+        pass  # nothing is in quarantine yet
     rejected.write.mode("append").parquet(quarantine)
     applied = (
         table.where(F.col("last_change_id").isNotNull())

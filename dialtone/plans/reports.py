@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from dialtone.functions.address import ZIP_PATTERN, split_address
 from dialtone.functions.money import money, money_out
 from dialtone.functions.rates import percent_or_null, percent_or_zero, row_rate
+from dialtone.functions.spelling import DEPARTMENTS, NETHERLANDS, canonical, plain
 from dialtone.operators.facts import line_facts
 from dialtone.operators.joins import attach_agents, join_agents
 from dialtone.operators.ranking import asc, best_per_group, desc, top_k, top_n_per_group
@@ -131,6 +132,13 @@ def department_summary(activity: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def department_summary_canonical(activity: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``department_summary`` with every spelling of a department counted, beside that of its exact name."""
+    folded = department_summary(activity.withColumn("area", canonical("area", DEPARTMENTS)), profiles)
+    exact = department_summary(activity, profiles).toDF("exact", "exact_total_sales", "exact_success_rate")
+    return folded.join(exact, F.col("area").eqNullSafe(F.col("exact")), "left").drop("exact")
+
+
 def department_sales_share(activity: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per department: agents, exact total sales and share of all sales in percent."""
     joined = join_agents(activity.select("id", "area"), profiles.select("id", "sales_amount"))
@@ -198,6 +206,12 @@ def top_products(
     return top_products_from_facts(facts, activity, n)
 
 
+def top_products_canonical_country(lines: DataFrame, activity: DataFrame, n: int = 3) -> DataFrame:
+    """``top_products`` for the Netherlands, however a line spells it."""
+    facts = line_facts(lines.where(plain("country").isin(*NETHERLANDS)), ["product_sold"], units=True)
+    return top_products_from_facts(facts, activity, n)
+
+
 def top_products_from_facts(facts: DataFrame, activity: DataFrame, n: int = 3) -> DataFrame:
     """Finish ``top_products`` from ``caller_id, product_sold, units`` facts."""
     joined = attach_agents(facts, activity, "area")
@@ -361,6 +375,10 @@ def department_summary_at(spark: SparkSession, folder: str) -> DataFrame:
     return department_summary(*_tables(spark, folder, ACTIVITY, PROFILES))
 
 
+def department_summary_canonical_at(spark: SparkSession, folder: str) -> DataFrame:
+    return department_summary_canonical(*_tables(spark, folder, ACTIVITY, PROFILES))
+
+
 def department_sales_share_at(spark: SparkSession, folder: str) -> DataFrame:
     return department_sales_share(*_tables(spark, folder, ACTIVITY, PROFILES))
 
@@ -377,6 +395,10 @@ def top_products_at(spark: SparkSession, folder: str) -> DataFrame:
     return top_products(*_tables(spark, folder, LINES, ACTIVITY))
 
 
+def top_products_canonical_country_at(spark: SparkSession, folder: str) -> DataFrame:
+    return top_products_canonical_country(*_tables(spark, folder, LINES, ACTIVITY))
+
+
 def product_units_by_country_at(spark: SparkSession, folder: str) -> DataFrame:
     return product_units_by_country(*_tables(spark, folder, LINES, ACTIVITY))
 

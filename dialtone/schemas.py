@@ -67,6 +67,16 @@ PROFILE_UPDATES = T.StructType(
     ]
 )
 
+INVOICE_LINES = T.StructType(
+    [
+        T.StructField("invoice_line_id", T.LongType(), False),
+        T.StructField("deal_id", T.LongType()),
+        T.StructField("invoiced_at", T.TimestampType(), False),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("unit_price", T.DoubleType()),
+    ]
+)
+
 # Table name -> declared schema, for the tables the jobs read.
 TABLES = {
     "agent_activity": ACTIVITY,
@@ -74,6 +84,7 @@ TABLES = {
     "deal_lines": DEAL_LINES,
     "call_log": CALL_LOG,
     "profile_updates": PROFILE_UPDATES,
+    "invoice_lines": INVOICE_LINES,
 }
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)

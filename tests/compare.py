@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["agent_activity", "agent_profiles", "deal_lines", "call_log", "profile_updates"]
+TABLES = ["agent_activity", "agent_profiles", "deal_lines", "call_log", "profile_updates", "invoice_lines"]
 
 
 def _norm(v):

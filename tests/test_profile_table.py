@@ -52,7 +52,7 @@ def test_upload_in_pieces_equals_one_merge(spark):
     got = Counter(current_table(spark, root).select(*PROFILE_COLUMNS, "last_change_id").collect())
     assert got == expected
     reasons = Counter(r.reason for r in spark.read.parquet(quarantine).collect())
-    assert reasons == {"bad_id": 2, "bad_amount": 2}
+    assert reasons == {"bad_id": 1, "bad_amount": 1}
 
 
 def test_history_versions(spark):

@@ -13,6 +13,7 @@ PLAN_MODULES = [
     "dialtone.plans.calls",
     "dialtone.plans.profiles",
     "dialtone.plans.scorecard",
+    "dialtone.plans.billing",
 ]
 
 ORDERED = {"department_top_sellers"}
