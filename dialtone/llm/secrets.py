@@ -20,6 +20,7 @@ ASSIGNED = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex")
+_HEX_OF_EITHER_CASE = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{32,}")
 
 # Runs that may hold an encoded key, and three such runs joined by dots.
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}={0,2}")
@@ -46,7 +47,10 @@ def is_signed_token(header: str, payload: str) -> bool:
 
 
 def has_nested_lengths(data: bytes) -> bool:
-    """Whether data is a DER sequence whose members' lengths fill it exactly, starting with an integer."""
+    """Whether data is a DER sequence whose members' lengths fill it exactly, starting with an integer.
+
+    Two long integers and nothing else are a signature, which is no secret; a key's second one is a short exponent.
+    """
 
     def element(at: int) -> tuple[int, int, int] | None:
         """Tag, start and end of the content of the element at ``at``."""
@@ -68,9 +72,10 @@ def has_nested_lengths(data: bytes) -> bool:
         member = element(at)
         if not member:
             return False
-        members.append(member[0])
+        members.append((member[0], member[2] - member[1]))
         at = member[2]
-    return len(members) >= 2 and members[0] == 0x02
+    signature = [tag for tag, _ in members] == [0x02, 0x02] and members[1][1] > 8
+    return len(members) >= 2 and members[0][0] == 0x02 and not signature
 
 
 def has_key_fields(data: bytes) -> bool:
@@ -106,16 +111,18 @@ def confirmed_secrets(text: str) -> list[tuple[str, int, int]]:
                 found.append(("private_key", *m.span()))
     if "eyJ" in text:
         found += [("signed_token", *m.span()) for m in _SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
-    # Sequences and length-prefixed fields begin with these bytes, which fixes the first characters.
-    if "MI" in text or "AAAA" in text or "b3Bl" in text or "MC" in text or "MH" in text:
+    # The first byte of a sequence and the first three of length-prefixed fields fix these characters.
+    if "M" in text or "AAAA" in text or "b3Bl" in text:
         for m in _BASE64.finditer(text):
-            if m[0].startswith(("MI", "MC", "MH", "AAAA", "b3Bl")) and (data := decode_base64(m[0])):
+            if m[0].startswith(("M", "AAAA", "b3Bl")) and (data := decode_base64(m[0])):
                 if has_nested_lengths(data) or has_key_fields(data):
                     found.append(("encoded_key", *m.span()))
     if "30" in text:
-        for m in HEX.finditer(text):
-            if m[0].startswith("30") and len(m[0]) % 2 == 0 and has_nested_lengths(bytes.fromhex(m[0])):
-                found.append(("encoded_key", *m.span()))
+        # A lower-case run may touch capitals that are not part of it.
+        for start, end in {m.span() for runs in (HEX, _HEX_OF_EITHER_CASE) for m in runs.finditer(text)}:
+            run = text[start:end]
+            if run.startswith("30") and len(run) % 2 == 0 and has_nested_lengths(bytes.fromhex(run)):
+                found.append(("encoded_key", start, end))
     return found
 
 

@@ -54,6 +54,25 @@ def test_secrets_need_structure():
     assert secrets.base_secrets(text) == [("assign", 0, 20), ("access", 34, 50), ("hex", 51, 83)]
 
 
+def test_short_keys_are_found_in_base64_and_hex_of_either_case():
+    # Structures of private keys around filler bytes, made up for the test.
+    curve = "06082a8648ce3d030107"
+    keys = {
+        "MEECAQAw": "3041020100301306072a8648ce3d0201" + curve + "042730250201010420" + "5a" * 32,
+        "MDECAQEE": "30310201010420" + "5a" * 32 + "a00a" + curve,
+        "MEcCAQAw": "3047020100300506032b6571043b0439" + "5a" * 57,
+    }
+    for start, key in keys.items():
+        encoded = base64.b64encode(bytes.fromhex(key)).decode()
+        assert encoded.startswith(start)
+        for text in (encoded, key, key.upper()):
+            assert secrets.confirmed_secrets(f"x {text} y") == [("encoded_key", 2, 2 + len(text))]
+    assert secrets.base_secrets(keys["MDECAQEE"].upper()) == []
+    # A made-up signature has the same outer form.
+    signature = bytes.fromhex("3044" + ("0220" + "5a" * 32) * 2)
+    assert secrets.confirmed_secrets(f"{base64.b64encode(signature).decode()} {signature.hex()}") == []
+
+
 def test_toxic_sentences_are_learned_from_documents():
     rng = random.Random(1)
     plain = [f"word{i}" for i in range(200)]
