@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # 2**12 registers: an estimate is within 1.6 % of the truth two times out of three.
 SKETCH_LOG2 = 12
 SKETCH_ERROR = 0.0163
+# Bytes from which a line is unlikely to be written twice by chance.
+SENTENCE_BYTES = 20
 
 
 def _lines(text: Column) -> Column:
@@ -25,9 +27,12 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def repeated_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_sites: int = 4, short_sites: int = 10) -> DataFrame:
     """Hashes of lines found on at least ``min_sites`` distinct sites, each with the smallest ``doc_id`` that has it.
 
+    Many authors write "Yes." or "And then?" of their own accord, so a line
+    under ``SENTENCE_BYTES`` has to be on ``short_sites``.
+
     A HyperLogLog sketch of the sites is kept for each line; sketches of
     different tasks merge, so a line that is in every document costs one sketch
     per task. Lines whose estimate is too near the threshold to be sure are
@@ -36,35 +41,45 @@ def repeated_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     lines = docs.select(
         "doc_id",
         F.coalesce("source", F.lit("")).alias("site"),
-        F.explode(F.transform(_lines(F.col("text")), _line_hash)).alias("line"),
+        F.inline(
+            F.transform(
+                _lines(F.col("text")),
+                lambda x: F.struct(
+                    _line_hash(x).alias("line"), (F.octet_length(F.trim(x)) < SENTENCE_BYTES).alias("short")
+                ),
+            )
+        ),
     ).where("line is not null")
+    needed = F.when(F.col("short"), short_sites).otherwise(min_sites)
     # No line is on more sites than it has occurrences.
     spread = (
-        lines.groupBy("line")
+        lines.groupBy("line", "short")
         .agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG2))).alias("sites"),
             F.min("doc_id").alias("first_id"),
             F.count(F.lit(1)).alias("times"),
         )
-        .where(F.col("times") >= min_sites)
+        .where(F.col("times") >= needed)
     )
-    margin = max(1, round(4 * SKETCH_ERROR * min_sites))
-    near = F.abs(F.col("sites") - min_sites) <= margin
+    near = F.abs(F.col("sites") - needed) <= F.greatest(F.lit(1), F.round(4 * SKETCH_ERROR * needed))
     counted = (
-        lines.join(spread.where(near).select("line", "first_id"), "line")
-        .select("line", "first_id", "site")
+        lines.drop("short")
+        .join(spread.where(near).select("line", "short", "first_id"), "line")
+        .select("line", "short", "first_id", "site")
         .distinct()
-        .groupBy("line", "first_id")
+        .groupBy("line", "short", "first_id")
         .count()
-        .where(F.col("count") >= min_sites)
+        .where(F.col("count") >= needed)
         .select("line", "first_id")
     )
-    sure = spread.where(~near & (F.col("sites") > min_sites)).select("line", "first_id")
+    sure = spread.where(~near & (F.col("sites") > needed)).select("line", "first_id")
     return sure.unionByName(counted)
 
 
-def remove_repeated_lines(docs: DataFrame, min_sites: int = 10, copy_share: float = 0.8) -> DataFrame:
-    """The documents without the lines that at least ``min_sites`` sites repeat.
+def remove_repeated_lines(
+    docs: DataFrame, min_sites: int = 4, short_sites: int = 10, copy_share: float = 0.8
+) -> DataFrame:
+    """The documents without the lines that at least ``min_sites`` sites repeat, short ones ``short_sites``.
 
     The document with the smallest id keeps its line, so nothing disappears
     from the corpus. A document made almost wholly of such lines (``copy_share``
@@ -84,7 +99,7 @@ def remove_repeated_lines(docs: DataFrame, min_sites: int = 10, copy_share: floa
             F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _line_hash))).alias("line"),
         )
         .where("line is not null")
-        .join(repeated_lines(rows, min_sites), "line")
+        .join(repeated_lines(rows, min_sites, short_sites), "line")
         .where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
         .groupBy("key")
         .agg(F.collect_set("line").alias("drop"))

@@ -40,6 +40,17 @@ def test_lines_on_many_sites_go_but_for_the_first(spark):
     assert text[200].endswith("nearly everywhere")
 
 
+def test_notices_go_from_a_few_sites_but_everyday_sentences_stay(spark):
+    own = "a sentence that only page {} has, longer than what it shares"
+    rows = [(i, f"{own.format(i)}\nReleased under some free licence.\nAnd then?", f"site{i}") for i in range(4)]
+    rows += [(10 + i, f"{own.format(10 + i)}\nThis stands on three sites only.", f"site{i % 3}") for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    text = {r.doc_id: r.text.split("\n")[1:] for r in remove_repeated_lines(docs).collect()}
+    assert text[0] == ["Released under some free licence.", "And then?"]
+    assert text[1] == text[2] == text[3] == ["And then?"]
+    assert all(text[10 + i] == ["This stands on three sites only."] for i in range(9))
+
+
 def plain_groups(texts, size, percent):
     sets = []
     for text in texts:
