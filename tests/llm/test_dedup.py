@@ -51,6 +51,19 @@ def test_notices_go_from_a_few_sites_but_everyday_sentences_stay(spark):
     assert all(text[10 + i] == ["This stands on three sites only."] for i in range(9))
 
 
+def test_short_pages_lose_a_long_notice_but_copies_stay_whole(spark):
+    notice = "This long notice stands above every page of the catalogue. " * 5
+    rows = [(i, f"{notice}\npage {i}", f"site{i}") for i in range(6)]
+    # Copies of one page, each with a line of its own.
+    page = [f"line {i} of a page that was copied again and again" for i in range(15)]
+    rows += [(10 + i, "\n".join([*page[:i], f"changed {i}", *page[i + 1 :]]), f"site{i}") for i in range(6)]
+    # Equal pages whose lines all stand elsewhere first.
+    rows += [(20 + i, f"{notice}\n{page[9]}", f"site{i}") for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert found == {i: f"page {i}" if 1 <= i < 6 else text for i, text, _ in rows}
+
+
 def plain_groups(texts, size, percent):
     sets = []
     for text in texts:
