@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 # The departments by their spelling in small letters, and the ways the Netherlands is written.
 DEPARTMENTS = {"it": "IT", "marketing": "Marketing", "finance": "Finance", "hr": "HR", "games": "Games"}
 NETHERLANDS = ("netherlands", "nederland", "nl")
+COUNTRIES = dict.fromkeys(NETHERLANDS, "Netherlands") | {
+    "belgium": "Belgium",
+    "germany": "Germany",
+    "france": "France",
+    "luxembourg": "Luxembourg",
+}
 
 
 def plain(c: str | Column) -> Column:

@@ -76,3 +76,18 @@ def running_max_across_buckets(
     )
     joined = local.join(carry, [key, bucket], "inner")
     return joined.withColumn(out, F.greatest(F.col(out), F.col("_carry"))).drop("_carry")
+
+
+def running_totals(df: DataFrame, key: str, bucket: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Replace each of ``values`` by its sum up to the row, over all rows of the same ``key`` (NULL is one)."""
+    w_in = Window.partitionBy(key, bucket).orderBy(*_cols(order)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = df.withColumns({v: F.sum(v).over(w_in) for v in values})
+    per_bucket = df.groupBy(F.col(key).alias("_key"), F.col(bucket).alias("_bucket")).agg(
+        *(F.sum(v).alias(f"_{v}") for v in values)
+    )
+    earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.withColumns({f"_{v}": F.coalesce(F.sum(f"_{v}").over(earlier), F.lit(0)) for v in values})
+    joined = local.join(carry, F.col(key).eqNullSafe(F.col("_key")) & (F.col(bucket) == F.col("_bucket")))
+    return joined.withColumns({v: F.col(v) + F.col(f"_{v}") for v in values}).select(*df.columns)

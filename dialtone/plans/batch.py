@@ -6,10 +6,11 @@ once as Parquet under the session's shared checkpoint folder, so the eight
 reports scan columnar data with pruning instead of parsing the CSV eight
 times, and a lost executor re-reads files instead of re-parsing CSV.
 
-Reports run in order. Each file's records stand in the report's own order. Each is written with ``overwrite`` into a folder named
-after it, as one CSV file with a header; Spark replaces whatever the folder
-held, including the leftovers of a stopped run. A failing report stops the
-job and the folders written before it stay.
+Reports run in order. Each is written with ``overwrite`` into a folder named
+after it, as one CSV file with a header and its records in the report's own
+order; Spark replaces whatever the folder held, including the leftovers of a
+stopped run. A failing report stops the job and the folders written before it
+stay.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ ORDERS = {
     "top_performers": ["area", "rank"],
     "top_products": ["area", "rank"],
     "best_seller_by_country": ["country"],
-    "department_efficiency": ["country", "-success_rate", "area"],
+    "department_efficiency": ["country", "rank"],
     "customer_loyalty": ["area"],
 }
 
@@ -67,10 +68,15 @@ RANKED = {
 }
 
 
-def write_report(report: str, result: DataFrame, path: str) -> None:
-    """Write a report as one CSV file in its order."""
+def write_report(report: str, tables: dict[str, DataFrame], path: str) -> None:
+    """Run a report and write it as one CSV file in its order."""
     order = [desc(c[1:]) if c.startswith("-") else asc(c) for c in ORDERS[report]]
-    write_single_csv(result, path, sort_by=order)
+    if report == "department_efficiency":
+        # Its order is that of the unrounded rates, which only the rank still shows.
+        ranked = R.ranked_department_efficiency(tables[LINES], tables[ACTIVITY])
+        write_single_csv(ranked, path, sort_by=order, leave_out=["rank"])
+    else:
+        write_single_csv(REPORTS[report](tables), path, sort_by=order)
 
 
 def read_inputs(spark: SparkSession, inputs: dict[str, str], multi_line: bool = True) -> dict[str, DataFrame]:
@@ -113,9 +119,8 @@ def run_report_batch(
     counts = []
     for name in reports or list(REPORTS):
         R.check_inputs(name, tables)
-        result = REPORTS[name](tables)
         path = f"{out_dir.rstrip('/')}/{name}"
-        write_report(name, result, path)
+        write_report(name, tables, path)
         counts.append((name, read_csv_text(spark, path).count()))
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
@@ -149,7 +154,7 @@ def ordered_report_files(spark: SparkSession, tables: dict[str, DataFrame], out_
     frames = []
     for name, (group, item, value) in RANKED.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        write_report(name, REPORTS[name](tables), path)
+        write_report(name, tables, path)
         frames.append(
             read_in_file_order(spark, path, "line_no").select(
                 F.lit(name).alias("report"),

@@ -71,13 +71,18 @@ def department_revenue(invoices: DataFrame, lines: DataFrame, activity: DataFram
     )
 
 
-def buyer_retention(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    """How many companies buy again, by month of first purchase and months since."""
-    buyers = (
+def _buyers(lines: DataFrame) -> DataFrame:
+    """``deal_id, company`` for every deal with a company."""
+    return (
         lines.groupBy(F.col("id").alias("deal_id"))
         .agg(F.min(one_spelling("company")).alias("company"))
         .where("company is not null")
     )
+
+
+def buyer_retention(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """How many companies buy again, by month of first purchase and months since."""
+    buyers = _buyers(lines)
     bought = invoices.where("quantity > 0").select("deal_id", _month("invoiced_at").alias("month")).distinct()
     # A company has as many entries as there are months.
     companies = bought.join(buyers, "deal_id").groupBy("company").agg(F.collect_set("month").alias("months"))
@@ -93,6 +98,43 @@ def buyer_retention(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def time_to_next_purchase(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """How many days pass until a company buys again, counting those still waiting.
+
+    ``share_waiting`` estimates the share of purchases without another one within
+    so many days (Kaplan-Meier). A wait that the data's last day cuts off counts
+    as waiting for as long as it was seen.
+    """
+    last_day = invoices.agg(F.max(day_utc("invoiced_at"))).scalar()
+    days = (
+        invoices.where("quantity > 0")
+        .select("deal_id", day_utc("invoiced_at").alias("day"))
+        .distinct()
+        .join(_buyers(lines), "deal_id")
+        .select("company", "day")
+        .distinct()
+    )
+    next_day = F.lead("day").over(Window.partitionBy("company").orderBy("day"))
+    waits = (
+        days.withColumn("next_day", next_day)
+        .groupBy(F.date_diff(F.coalesce("next_day", last_day), "day").alias("days"))
+        .agg(F.count("next_day").alias("bought"), F.count_if(F.col("next_day").isNull()).alias("cut_off"))
+        .where("days > 0")
+    )
+    # One row for each length in days: a calendar's worth at most.
+    by_length = Window.orderBy("days")
+    at_least = by_length.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    waiting = F.sum(F.col("bought") + F.col("cut_off")).over(at_least)
+    up_to = by_length.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return waits.withColumn("waiting", waiting).select(
+        "days",
+        "waiting",
+        "bought",
+        "cut_off",
+        F.product(1 - F.col("bought") / F.col("waiting")).over(up_to).alias("share_waiting"),
+    )
+
+
 # ------------------------------------------------------------ folder entry points
 
 
@@ -111,3 +153,7 @@ def department_revenue_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def buyer_retention_at(spark: SparkSession, folder: str) -> DataFrame:
     return buyer_retention(*_t(spark, folder, "invoice_lines", "deal_lines"))
+
+
+def time_to_next_purchase_at(spark: SparkSession, folder: str) -> DataFrame:
+    return time_to_next_purchase(*_t(spark, folder, "invoice_lines", "deal_lines"))

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialtone.functions.address import ZIP_PATTERN
 from dialtone.functions.parsing import strip_space
 from dialtone.sources.tables import load_tables
 
@@ -19,9 +20,6 @@ from dialtone.sources.tables import load_tables
 CANONICAL_AREAS = ["IT", "Marketing", "Finance", "HR", "Games"]
 CANONICAL_COUNTRIES = ["Netherlands", "Belgium", "Germany", "France", "Luxembourg"]
 
-# Four digits, a space and two ASCII letters or digits.
-ANY_ZIP = r"[0-9]{4} [A-Za-z0-9]{2}"
-
 ACTIVITY = "agent_activity"
 PROFILES = "agent_profiles"
 LINES = "deal_lines"
@@ -61,7 +59,7 @@ def input_quality_report(activity: DataFrame, profiles: DataFrame, lines: DataFr
     )
     prof = profiles.agg(
         F.count(F.when(F.col("sales_amount").isNull(), 1)).alias("null_sales_amount"),
-        F.count(F.when(F.col("address").isNull() | ~F.col("address").rlike(ANY_ZIP), 1)).alias("no_zip"),
+        F.count(F.when(F.col("address").isNull() | ~F.col("address").rlike(ZIP_PATTERN), 1)).alias("no_zip"),
     )
     known = activity.select(F.col("id").alias("caller_id")).distinct()
     unknown = lines.select("caller_id").join(known, "caller_id", "left_anti").agg(

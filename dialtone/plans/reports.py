@@ -292,13 +292,14 @@ def department_efficiency(lines: DataFrame, activity: DataFrame, n: int = 3) ->
 
     Ranked by the unrounded rate (NULL when no calls were made), then rounded.
     """
-    return department_efficiency_from_facts(line_facts(lines, ["country"]), activity, n)
+    return ranked_department_efficiency(lines, activity, n).drop("rank")
 
 
-def department_efficiency_from_facts(facts: DataFrame, activity: DataFrame, n: int = 3) -> DataFrame:
-    rates = _weighted_rates(facts, activity)
+def ranked_department_efficiency(lines: DataFrame, activity: DataFrame, n: int = 3) -> DataFrame:
+    """``department_efficiency`` with each department's ``rank``, which the rounded rate may hide."""
+    rates = _weighted_rates(line_facts(lines, ["country"]), activity)
     best = top_n_per_group(rates, ["country"], [desc("_rate"), asc("area")], n)
-    return best.select("country", "area", F.round("_rate", 2).alias("success_rate"))
+    return best.select("country", "rank", "area", F.round("_rate", 2).alias("success_rate"))
 
 
 def loyalty_scores_all(activity: DataFrame, profiles: DataFrame, lines: DataFrame) -> DataFrame:

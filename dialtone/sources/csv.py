@@ -91,18 +91,19 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     _flat(df).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def write_single_csv(df: DataFrame, path: str, sort_by=None, mode: str = "overwrite") -> None:
+def write_single_csv(df: DataFrame, path: str, sort_by=None, mode: str = "overwrite", leave_out=()) -> None:
     """Write ``df`` as exactly one CSV part file with a header.
 
     ``repartition(1)`` adds a shuffle so the work above it keeps its
     parallelism and only the final rows meet in one task (``coalesce(1)``
     would pull the whole last stage into that task). ``overwrite`` replaces
-    whatever the folder held, including leftovers of a stopped run.
+    whatever the folder held, including leftovers of a stopped run. Columns in
+    ``leave_out`` serve the order only and are not written.
     """
     out = df.repartition(1)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
-    write_csv(out, path, mode=mode)
+    write_csv(out.drop(*leave_out), path, mode=mode)
 
 
 def preview(df: DataFrame, n: int = 20, order_by=None) -> list:

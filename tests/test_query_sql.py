@@ -14,6 +14,9 @@ PLAN_MODULES = [
     "dialtone.plans.profiles",
     "dialtone.plans.scorecard",
     "dialtone.plans.billing",
+    "dialtone.plans.companies",
+    "dialtone.plans.form",
+    "dialtone.plans.staffing",
 ]
 
 ORDERED = {"department_top_sellers"}

@@ -60,3 +60,17 @@ def test_ranked_files(spark, tables, tmp_path):
         (1, "HR", "P40", 40.0), (2, "HR", "P38", 38.0), (3, "HR", "P36", 36.0),
         (4, "IT", "P39", 39.0), (5, "IT", "P37", 37.0), (6, "IT", "P35", 35.0),
     ]
+
+
+def test_efficiency_file_follows_the_unrounded_rates(spark, tables, tmp_path):
+    # Made-up counters: rates of 55.001 and 55.004, which both round to 55.0.
+    activity = [(1, "A", 100_000, 55_001), (2, "B", 100_000, 55_004), (3, "C", 10, 6)]
+    lines = [(i, i, "Acme", None, None, "France", "P", 1) for i in (1, 2, 3)]
+    tables = tables | {
+        "agent_activity": spark.createDataFrame(activity, ACTIVITY),
+        "deal_lines": spark.createDataFrame(lines, DEAL_LINES),
+    }
+    rows = ordered_report_files(spark, tables, str(tmp_path / "ranked")).where("report = 'department_efficiency'")
+    assert [r["item"] for r in rows.orderBy("line_no").collect()] == ["C", "B", "A"]
+    [file] = [f for f in os.listdir(tmp_path / "ranked/department_efficiency") if f.endswith(".csv")]
+    assert "rank" not in (tmp_path / "ranked/department_efficiency" / file).read_text().splitlines()[0]
