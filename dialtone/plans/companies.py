@@ -19,11 +19,15 @@ def cross_sell_offers(lines: DataFrame, offers: int = 5) -> DataFrame:
     moves grows with the catalogue and never with pairs of companies. Baskets
     stay where they are from then on: scores are summed and ranked beside them.
     """
+    # Small baskets make many scores: a fixed number of partitions keeps Spark from merging them by size.
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     baskets = (
         lines.select(one_spelling("company").alias("company"), one_spelling("product_sold").alias("product"))
         .where("company is not null and product is not null")
+        .distinct()
+        .repartition(partitions, "company")
         .groupBy("company")
-        .agg(F.collect_set("product").alias("basket"))
+        .agg(F.collect_list("product").alias("basket"))
     )
     bought = baskets.select("company", "basket", F.explode("basket").alias("had"))
     ties = bought.select("had", F.explode("basket").alias("product")).groupBy("had", "product").agg(
