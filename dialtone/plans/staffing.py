@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialtone.functions.spelling import COUNTRIES, canonical
 from dialtone.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, day_utc, time_bucket, unix_day
 from dialtone.operators.ordered import running_totals
 from dialtone.plans.calls import distinct_calls
@@ -49,5 +52,67 @@ def peak_simultaneous_calls(calls: DataFrame, bucket_hours: int = 1) -> DataFram
     )
 
 
+def smoothed_week(counts: list[int], keep: float) -> list[float]:
+    """Expected counts of the next seven days: each weekday's past, a week counting ``keep`` times the one after it."""
+    week = []
+    for weekday in range(7):
+        past = counts[len(counts) - 7 + weekday :: -7]
+        weights = [keep**k for k in range(len(past))]
+        week.append(sum(w * n for w, n in zip(weights, past)) / sum(weights))
+    return week
+
+
+def forecast(counts: list[int], days: int, spread: float = 1.6) -> list[tuple[float, float, float]]:
+    """``expected, low, high`` for each of the next ``days``, from daily counts in order.
+
+    How fast the past fades is chosen on held-back weeks, as many as are
+    forecast, and how far counts stray there gives the range.
+    """
+    counts = [0] * max(0, 7 - len(counts)) + counts
+    held = min(days, len(counts) - 7)
+    known, actual = counts[: len(counts) - held], counts[len(counts) - held :]
+    best = None
+    for keep in (0.3, 0.5, 0.7, 0.8, 0.9, 0.95, 1.0):
+        week = smoothed_week(known, keep)
+        errors = [n - week[k % 7] for k, n in enumerate(actual)]
+        # Counts scatter with the root of their size.
+        strays = sum(e * e / max(week[k % 7], 1) for k, e in enumerate(errors)) / max(held, 1)
+        best = min(best or (float("inf"),), (sum(map(abs, errors)), keep, strays))
+    _, keep, strays = best
+    week = smoothed_week(counts, keep)
+    ranges = [spread * (max(strays, 1) * max(n, 1)) ** 0.5 for n in week]
+    return [(week[k % 7], max(0.0, week[k % 7] - ranges[k % 7]), week[k % 7] + ranges[k % 7]) for k in range(days)]
+
+
+def call_volume_forecast(calls: DataFrame, start: dt.date = dt.date(2026, 6, 1), days: int = 28) -> DataFrame:
+    """Calls to expect per country and day from ``start`` on, by what had been received until then.
+
+    Calls are counted per country and day first; what is forecast from has one
+    number for each day of the calendar.
+    """
+    midnight = F.timestamp_micros(F.unix_date(F.lit(start)) * F.lit(MICROS_PER_DAY))
+    daily = (
+        distinct_calls(calls, "called_at", "received_at", "country")
+        .where(F.col("received_at") < midnight)
+        .withColumn("country", canonical("country", COUNTRIES))
+        .where(F.col("country").isin(*set(COUNTRIES.values())))
+        .groupBy("country", unix_day("called_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("calls"))
+    )
+
+    def ahead(past: list[tuple[int, int]]) -> list[tuple]:
+        calls_on = dict(past)
+        counts = [calls_on.get(day, 0) for day in range(min(calls_on), (start - dt.date(1970, 1, 1)).days)]
+        return [(start + dt.timedelta(k), *row) for k, row in enumerate(forecast(counts, days))]
+
+    ahead_of = F.udf(ahead, "array<struct<day date, expected double, low double, high double>>")
+    past = daily.groupBy("country").agg(F.collect_list(F.struct("day", "calls")).alias("past"))
+    return past.select("country", F.inline(ahead_of("past")))
+
+
+def call_volume_forecast_at(spark: SparkSession, folder: str) -> DataFrame:
+    return call_volume_forecast(load_table(spark, folder, "call_log"))
+
+
 def peak_simultaneous_calls_at(spark: SparkSession, folder: str) -> DataFrame:
     return peak_simultaneous_calls(load_table(spark, folder, "call_log"))
