@@ -1,8 +1,8 @@
 """Agents registered twice under different ids, found by name and address.
 
-Pairs are only compared if they share a name's first or last word and a zip code
-or all letters of an address, so a typing error in one place leaves another to meet
-at. How much an agreement says is learned from the data: its frequency among
+Pairs are only compared if they share a zip code or all letters of an address, and
+the first word, the last word or all letters of a name in any order: a typing error
+in one place leaves another to meet at. How much an agreement says is learned from the data: its frequency among
 people drawn at random, and among pairs that are likely the same (a
 Fellegi-Sunter model, fitted by expectation-maximisation).
 """
@@ -39,11 +39,11 @@ def _level(field: str, near: int = 2) -> Column:
 
 def _candidates(people: DataFrame) -> DataFrame:
     """Pairs that meet at a word of the name and a part of the address."""
-    words = F.split("name", " ")
-    places = F.array(F.col("zip"), F.regexp_replace("address", r"\p{N}", ""))
-    keys = F.flatten(
-        F.transform(places, lambda place: F.array(*(F.struct(place.alias("place"), F.element_at(words, k).alias("word")) for k in (1, -1))))
-    )
+    split = F.split("name", " ")
+    letters = F.array_join(F.array_sort(F.split(F.translate("name", " ", ""), "")), "")
+    words = (F.element_at(split, 1), F.element_at(split, -1), letters)
+    places = (F.col("zip"), F.regexp_replace("address", r"\p{N}", ""))
+    keys = F.array(*(F.struct(place.alias("place"), word.alias("word")) for place in places for word in words))
     known = F.filter(F.array_distinct(keys), lambda key: key["place"].isNotNull())
     keyed = people.select(F.explode(known).alias("key"), F.struct(*people.columns).alias("person"))
     other = keyed.select("key", F.col("person").alias("b"))
