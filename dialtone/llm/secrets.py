@@ -25,7 +25,13 @@ _HEX_OF_EITHER_CASE = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{32,}")
 # Runs that may hold an encoded key, and three such runs joined by dots.
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}={0,2}")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)")
-_ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+_ARMOUR = re.compile(
+    r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----\s*((?:[A-Za-z-]+: [^\n]*\n)*)([A-Za-z0-9+/=\s]+)-----END \1-----"
+)
+
+# Tags of the key encodings' elements; constructed ones hold further elements.
+INTEGER, BYTES, OBJECT, SEQUENCE = 0x02, 0x04, 0x06, 0x30
+_CONSTRUCTED = 0x20
 
 
 def decode_base64(text: str) -> bytes | None:
@@ -46,15 +52,11 @@ def is_signed_token(header: str, payload: str) -> bool:
     return all(isinstance(x, dict) for x in parts) and isinstance(parts[0].get("alg"), str)
 
 
-def has_nested_lengths(data: bytes) -> bool:
-    """Whether data is a DER sequence whose members' lengths fill it exactly, starting with an integer.
-
-    Two long integers and nothing else are a signature, which is no secret; a key's second one is a short exponent.
-    """
-
-    def element(at: int) -> tuple[int, int, int] | None:
-        """Tag, start and end of the content of the element at ``at``."""
-        if at + 2 > len(data):
+def elements(data: bytes, depth: int = 16) -> list[tuple[int, bytes]] | None:
+    """Tags and contents of the DER elements that fill ``data`` exactly; None unless all lengths nest down to the leaves."""
+    found, at = [], 0
+    while at < len(data):
+        if at + 2 > len(data) or not depth:
             return None
         tag, length, start = data[at], data[at + 1], at + 2
         if length & 0x80:
@@ -62,35 +64,46 @@ def has_nested_lengths(data: bytes) -> bool:
             if not 1 <= size <= 4 or start + size > len(data):
                 return None
             length, start = int.from_bytes(data[start : start + size], "big"), start + size
-        return (tag, start, start + length) if start + length <= len(data) else None
+        at = start + length
+        if at > len(data) or tag & _CONSTRUCTED and elements(data[start:at], depth - 1) is None:
+            return None
+        found.append((tag, data[start:at]))
+    return found
+
 
-    outer = element(0)
-    if not outer or outer[0] != 0x30 or outer[2] != len(data):
+def is_private_key(data: bytes) -> bool:
+    """Whether data encodes a private key, by the members of its outermost sequence.
+
+    Public keys, certificates and signatures nest as well, but have others.
+    """
+    outer = elements(data)
+    if not outer or len(outer) != 1 or outer[0][0] != SEQUENCE:
+        return False
+    members = elements(outer[0][1])
+    tags = [tag for tag, _ in members]
+
+    def names_algorithm(member: tuple[int, bytes]) -> bool:
+        return member[0] == SEQUENCE and [tag for tag, _ in elements(member[1])][:1] == [OBJECT]
+
+    if tags == [SEQUENCE, BYTES]:  # encrypted: how, then the key
+        return names_algorithm(members[0])
+    if tags[:1] != [INTEGER] or members[0][1] not in (b"\0", b"\1"):
+        return False
+    # After the version: the key itself, an algorithm and its key, or the numbers of an RSA or DSA key.
+    of_algorithm = tags[1:3] == [SEQUENCE, BYTES] and names_algorithm(members[1])
+    return tags[1:2] == [BYTES] or of_algorithm or len(tags) >= 6 and set(tags) <= {INTEGER, SEQUENCE}
+
+
+def is_shell_key(data: bytes) -> bool:
+    """Whether data is a private key file of secure shell: its length-prefixed fields fill it exactly."""
+    magic, at, fields = b"openssh-key-v1\0", 15, 0
+    if not data.startswith(magic):
         return False
-    at, members = outer[1], []
-    while at < len(data):
-        member = element(at)
-        if not member:
-            return False
-        members.append((member[0], member[2] - member[1]))
-        at = member[2]
-    signature = [tag for tag, _ in members] == [0x02, 0x02] and members[1][1] > 8
-    return len(members) >= 2 and members[0][0] == 0x02 and not signature
-
-
-def has_key_fields(data: bytes) -> bool:
-    """Whether data is a key file or key blob of secure shell: length-prefixed fields, the first naming the kind."""
-    if data.startswith(b"openssh-key-v1\0"):
-        data = data[15:]
-        return len(data) >= 4 and 0 < int.from_bytes(data[:4], "big") <= 64
-    at, fields = 0, []
     while at + 4 <= len(data):
-        end = at + 4 + int.from_bytes(data[at : at + 4], "big")
-        if end > len(data):
-            return False
-        fields.append(data[at + 4 : end])
-        at = end
-    return at == len(data) and len(fields) >= 2 and re.match(rb"(ssh|ecdsa|sk)-[a-z0-9@.-]+$", fields[0]) is not None
+        # Cipher, key derivation and its options come before the number of keys, which is a plain one.
+        at += 4 + (0 if fields == 3 else int.from_bytes(data[at : at + 4], "big"))
+        fields += 1
+    return at == len(data) and fields >= 6
 
 
 def base_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -102,26 +115,28 @@ def base_secrets(text: str) -> list[tuple[str, int, int]]:
 
 
 def confirmed_secrets(text: str) -> list[tuple[str, int, int]]:
-    """Spans that decode to the structure of a key or a signed token."""
+    """Spans that decode to the structure of a private key or a signed token."""
     found = []
     if "-----BEGIN " in text:
         for m in _ARMOUR.finditer(text):
-            data = decode_base64(m[2])
-            if data and (has_nested_lengths(data) or has_key_fields(data)):
+            data = decode_base64(m[3])
+            # Under headers that say so, the whole key is encrypted, in blocks of 8 bytes.
+            hidden = data and "ENCRYPTED" in m[2] and len(data) % 8 == 0
+            if data and (hidden or is_private_key(data) or is_shell_key(data)):
                 found.append(("private_key", *m.span()))
     if "eyJ" in text:
         found += [("signed_token", *m.span()) for m in _SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
-    # The first byte of a sequence and the first three of length-prefixed fields fix these characters.
-    if "M" in text or "AAAA" in text or "b3Bl" in text:
+    # The first byte of a sequence and the first three of a key file of secure shell fix these characters.
+    if "M" in text or "b3Bl" in text:
         for m in _BASE64.finditer(text):
-            if m[0].startswith(("M", "AAAA", "b3Bl")) and (data := decode_base64(m[0])):
-                if has_nested_lengths(data) or has_key_fields(data):
+            if m[0].startswith(("M", "b3Bl")) and (data := decode_base64(m[0])):
+                if is_private_key(data) or is_shell_key(data):
                     found.append(("encoded_key", *m.span()))
     if "30" in text:
         # A lower-case run may touch capitals that are not part of it.
         for start, end in {m.span() for runs in (HEX, _HEX_OF_EITHER_CASE) for m in runs.finditer(text)}:
             run = text[start:end]
-            if run.startswith("30") and len(run) % 2 == 0 and has_nested_lengths(bytes.fromhex(run)):
+            if run.startswith("30") and len(run) % 2 == 0 and is_private_key(bytes.fromhex(run)):
                 found.append(("encoded_key", start, end))
     return found
 

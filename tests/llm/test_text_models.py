@@ -44,16 +44,72 @@ def test_secrets_need_structure():
     # All of these credentials are made up for the test.
     token = f"{encode({'alg': 'HS256', 'typ': 'JWT'})}.{encode({'sub': 'x'})}.c2lnbmF0dXJl"
     key = bytes([0x30, 0x0B, 0x02, 0x01, 0x00, 0x04, 0x06]) + b"abcdef"
-    shell = b"".join(len(x).to_bytes(4, "big") + x for x in (b"ssh-ed25519", bytes(32)))
     for data, good in ((key, True), (key[:-1], False), (key + b"x", False)):
-        assert secrets.has_nested_lengths(data) is good
-    assert secrets.has_key_fields(shell) and not secrets.has_key_fields(shell[:-1])
-    assert [x[0] for x in secrets.confirmed_secrets(f"x {token} y {base64.b64encode(shell).decode()}")] == ["signed_token", "encoded_key"]
+        assert secrets.is_private_key(data) is good
+    assert [x[0] for x in secrets.confirmed_secrets(f"x {token} y")] == ["signed_token"]
     assert secrets.confirmed_secrets(token.replace("eyJ", "eyK")) == []
     text = "Password = 'hunter22' token:short AKIAABCDEFGHIJKL " + "0f" * 16
     assert secrets.base_secrets(text) == [("assign", 0, 20), ("access", 34, 50), ("hex", 51, 83)]
 
 
+def der(tag, *parts):
+    content = b"".join(parts)
+    size = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2, "big")
+    return bytes([tag]) + size + content
+
+
+def test_only_private_keys_are_secret():
+    # The structures of key files around filler bytes, made up for the test.
+    number, algorithm = der(2, b"\x5a" * 64), der(0x30, der(6, b"\x2a\x86\x48"), b"\x05\x00")
+    zero, one = der(2, b"\0"), der(2, b"\1")
+    fields = lambda *xs: b"".join(len(x).to_bytes(4, "big") + x for x in xs)
+    shell = b"openssh-key-v1\0" + fields(b"none", b"none", b"") + b"\0\0\0\1" + fields(b"\x5a" * 40, b"\x5a" * 90)
+    secret = {
+        "rsa": der(0x30, zero, *[number] * 8),
+        "with algorithm": der(0x30, zero, algorithm, der(4, der(0x30, zero, *[number] * 8))),
+        "curve": der(0x30, one, der(4, b"\x5a" * 32), der(0xA0, der(6, b"\x2a"))),
+        "encrypted": der(0x30, der(0x30, der(6, b"\x2a\x86"), der(0x30, number)), der(4, b"\x5a" * 99)),
+        "shell": shell,
+    }
+    public = {
+        "rsa public": der(0x30, number, der(2, b"\1\0\1")),
+        "public with algorithm": der(0x30, algorithm, der(3, b"\0" + number)),
+        "certificate": der(0x30, der(0x30, one, algorithm, number), algorithm, der(3, b"\0" + number)),
+        "signature": der(0x30, number, number),
+        "shell public": fields(b"ssh-ed25519", b"\x5a" * 32),
+        "bad inner length": der(0x30, zero, bytes([0x30, 9]) + algorithm[2:], der(4, b"\x5a" * 32)),
+    }
+    for name, data in (secret | public).items():
+        encoded = base64.b64encode(data).decode()
+        found = [x[0] for x in secrets.confirmed_secrets(f"key {encoded} end")]
+        assert found == (["encoded_key"] if name in secret else []), name
+        armoured = f"-----BEGIN PRIVATE KEY-----\n{encoded}\n-----END PRIVATE KEY-----"
+        assert ("private_key" in [x[0] for x in secrets.confirmed_secrets(armoured)]) == (name in secret), name
+    hidden = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n" + base64.b64encode(b"\x5a" * 64).decode()
+    text = f"-----BEGIN RSA PRIVATE KEY-----\n{hidden}\n-----END RSA PRIVATE KEY-----"
+    assert secrets.confirmed_secrets(text) == [("private_key", 0, len(text))]
+
+
+def test_base_secrets_equal_a_plain_search():
+    rng = random.Random(8)
+    parts = ["password", "Token", "api_key", "apikey", "SECRET", '"', "'", " ", ":", "=", "AKIA", "ABCDEFGH", "12345678", "abcdef01" * 4, "hunter2", "é", "\n", ""]
+    plain = {
+        "assign": r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "access": "AKIA[A-Z0-9]+",
+        "hex": "[0-9a-f]+",
+    }
+    least = {"assign": (1, 8), "access": (0, 16), "hex": (0, 32)}
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randrange(1, 25)))
+        found = [
+            (kind, *m.span())
+            for kind, pattern in plain.items()
+            for m in re.finditer(pattern, text)
+            if len(m[least[kind][0]]) >= least[kind][1]
+        ]
+        assert secrets.base_secrets(text) == found
+
+
 def test_short_keys_are_found_in_base64_and_hex_of_either_case():
     # Structures of private keys around filler bytes, made up for the test.
     curve = "06082a8648ce3d030107"
