@@ -143,6 +143,7 @@ class SmallWorld:
 
 def on_sphere(vectors: np.ndarray) -> np.ndarray:
     """Vectors of length 1 with one more component; for them, a query's nearest has the largest inner product."""
+    vectors = vectors / max(np.abs(vectors).max(initial=0), 1e-300)
     squares = (vectors**2).sum(axis=1)
     largest = squares.max()
     more = np.sqrt(np.maximum(largest - squares, 0))
@@ -159,6 +160,7 @@ def _build(rows: pd.DataFrame) -> pd.DataFrame:
         {
             "shard": rows["shard"].iloc[:1],
             "size": rows["size"].iloc[:1],
+            "band": rows["band"].iloc[:1],
             "vectors": [distinct.tobytes()],
             "ids": [rows["vec_id"].to_numpy()[order].tobytes()],
             "counts": [np.bincount(node.ravel()).tobytes()],
@@ -177,35 +179,43 @@ def _searcher(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
         ids, counts = np.frombuffer(shard["ids"], dtype=np.int64), np.frombuffer(shard["counts"], dtype=np.int64)
         levels = [np.frombuffer(x, dtype=np.int32).reshape(len(vectors), -1) for x in shard["links"]]
         graph, ends = SmallWorld(on_sphere(vectors), levels), np.cumsum(counts)
-        wanted = np.stack(queries["embedding"]).astype(np.float64)
-        unit = wanted / np.linalg.norm(wanted, axis=1, keepdims=True)
-        found = graph.search(np.column_stack([unit, np.zeros(len(unit))]).astype(np.float32))
         parts = []
-        for query_id, query, nodes in zip(queries["vec_id"], wanted, found):
-            nodes = nodes[nodes >= 0]
-            scores = vectors[nodes] @ query
-            # Of a vector that many rows share, the smallest ids can come first; one of them may be the query.
-            own = [ids[ends[x] - counts[x] : ends[x]][: k + 1] for x in nodes]
-            part = pd.DataFrame({"vec_id": np.concatenate(own), "score": np.repeat(scores, list(map(len, own)))})
-            part = part[part["vec_id"] != query_id].sort_values(["score", "vec_id"], ascending=[False, True])
-            parts.append(part.head(k).assign(query_id=query_id))
+        for first in range(0, len(queries), 2 * BATCH):
+            some = queries.iloc[first : first + 2 * BATCH]
+            wanted = np.stack(some["embedding"]).astype(np.float64)
+            unit = wanted / np.abs(wanted).max(axis=1, keepdims=True)
+            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+            found = graph.search(np.column_stack([unit, np.zeros(len(unit))]).astype(np.float32))
+            for query_id, query, nodes in zip(some["vec_id"], wanted, found):
+                nodes = nodes[nodes >= 0]
+                scores = vectors[nodes] @ query
+                # Of a vector that many rows share, the smallest ids can come first; one of them may be the query.
+                own = [ids[ends[x] - counts[x] : ends[x]][: k + 1] for x in nodes]
+                part = pd.DataFrame({"vec_id": np.concatenate(own), "score": np.repeat(scores, list(map(len, own)))})
+                part = part[part["vec_id"] != query_id].sort_values(["score", "vec_id"], ascending=[False, True])
+                parts.append(part.head(k).assign(query_id=query_id))
         return pd.concat(parts)[["query_id", "vec_id", "score"]]
 
     return search
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 16_384) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 16_384, block_rows: int = 50_000
+) -> DataFrame:
     """The ``k`` nearest found in ``vectors`` for each row of ``queries`` (both ``vec_id, embedding``).
 
     Nearness is the inner product in double precision; ties go to the smaller
     ``vec_id``. Every vector is indexed, in shards of about ``shard_rows``, and
-    every query searches every shard; the shards' results are merged. Returns
-    ``query_id, rank, vec_id, score``. A row is not its own neighbour.
+    every query searches every shard, ``block_rows`` queries for each reading of
+    an index; the shards' results are merged. A shard holds vectors of similar
+    length, as one much longer than the rest would leave these too close to each
+    other to be told apart. Returns ``query_id, rank, vec_id, score``. A row is
+    not its own neighbour.
 
     Vectors that are null, zero, or hold a null or non-finite component take no
-    part; vectors of different length are never compared. Rows repeated with
-    the same id and vector count once. Other columns are ignored; without
-    vectors or queries the result is empty.
+    part; vectors of different size are never compared. Rows repeated with the
+    same id and vector count once. Other columns are ignored; without vectors or
+    queries the result is empty.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -216,18 +226,28 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
 
     spark = vectors.sparkSession
     vectors, queries = usable(vectors), usable(queries)
-    shards, blocks = 1 + vectors.count() // shard_rows, 1 + queries.count() // (2 * BATCH)
-    numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    largest = F.array_max(F.transform("embedding", F.abs))
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x / largest, F.lit(2)))
+    vectors = vectors.withColumn("band", F.round(F.log2(largest) + F.log2(squares) / 2).cast("int"))
+    bands = vectors.groupBy("size", "band").agg((1 + F.count(F.lit(1)) / shard_rows).cast("int").alias("shards"))
+    path = scratch_path(spark, "bands")
+    bands.write.parquet(path)
+    bands = spark.read.schema("size int, band int, shards int").parquet(path)
+
+    blocks = 1 + queries.count() // block_rows
+    numbers = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    group = ["shard", "size", "band"]
     path = scratch_path(spark, "small-worlds")
-    schema = "shard int, size int, vectors binary, ids binary, counts binary, links array<binary>"
-    vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")).groupBy(
-        "shard", "size"
+    schema = "shard int, size int, band int, vectors binary, ids binary, counts binary, links array<binary>"
+    vectors.join(bands, ["size", "band"]).withColumn("shard", F.pmod(F.xxhash64("vec_id"), "shards").cast("int")).groupBy(
+        *group
     ).applyInPandas(_build, schema).write.parquet(path)
-    index = spark.read.schema(schema).parquet(path).withColumn("block", numbers(blocks))
-    asked = queries.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks))).withColumn("shard", numbers(shards))
+    index = spark.read.schema(schema).parquet(path).withColumn("block", numbers(F.lit(blocks)))
+    asked = queries.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks))).join(bands, "size")
     found = (
-        asked.groupBy("shard", "size", "block")
-        .cogroup(index.groupBy("shard", "size", "block"))
+        asked.withColumn("shard", numbers(F.col("shards")))
+        .groupBy(*group, "block")
+        .cogroup(index.groupBy(*group, "block"))
         .applyInPandas(_searcher(k), "query_id long, vec_id long, score double")
     )
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

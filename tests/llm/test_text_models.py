@@ -181,3 +181,22 @@ def test_neighbours_are_mostly_the_nearest(spark):
         hits += len({r.vec_id for r in own} & set(order))
     assert hits >= 0.95 * 300 and len(found) == 300
     assert ann.nearest_neighbours(table.limit(0), table).collect() == []
+
+
+def test_neighbours_of_vectors_of_very_different_length(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(3000, 16))
+    vectors[7] *= 10_000
+    vectors[8] /= 10_000
+    rows = [(i, v.tolist(), "x", 1) for i, v in enumerate(vectors)]
+    rows += [rows[5], (None, [1.0] * 16, "x", 1), (9000, [1.0] * 3, "x", 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, band string, shard int")
+    found = ann.nearest_neighbours(table, table.where("vec_id % 60 = 0"), shard_rows=2000, block_rows=20).collect()
+    hits = 0
+    for query in range(0, 3000, 60):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len({r.vec_id for r in found if r.query_id == query} & set(np.argsort(-scores)[:20].tolist()))
+    assert hits >= 0.9 * 20 * 50
+    # The one vector of another size has nothing to be compared with.
+    assert {r.query_id for r in found} == set(range(0, 3000, 60))
