@@ -15,7 +15,7 @@ back their counts over all packs, in the same order.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -100,6 +100,31 @@ def _owner(hashes: np.ndarray, tasks: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).astype(np.int64)
 
 
+def _write_keys(keys: np.ndarray) -> bytes:
+    """Sorted 64-bit numbers, by their differences: the two highest bytes of these are nearly always 0."""
+    planes = np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8)
+    return len(keys).to_bytes(8, "little") + planes[:, :6].tobytes() + zlib.compress(planes[:, 6:].tobytes(), 1)
+
+
+def _read_keys(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.empty((n, 8), dtype=np.uint8)
+    planes[:, :6] = np.frombuffer(data, np.uint8, 6 * n, 8).reshape(n, 6)
+    planes[:, 6:] = np.frombuffer(zlib.decompress(data[8 + 6 * n :]), np.uint8).reshape(n, 2)
+    return np.cumsum(planes.view("<u8").ravel(), dtype=np.uint64)
+
+
+def _write_counts(counts: np.ndarray) -> bytes:
+    """Whole numbers in as many bytes each as the largest needs; the first byte says how many."""
+    width = next(w for w in (1, 2, 4, 8) if w == 8 or counts.max(initial=0) < 1 << 8 * w)
+    return bytes([width]) + counts.astype(f"<u{width}").tobytes()
+
+
+def _read_counts(rows: Iterable[bytes]) -> np.ndarray:
+    parts = [np.frombuffer(row, f"<u{row[0]}", offset=1).astype(np.int64) for row in rows]
+    return np.concatenate([np.empty(0, np.int64), *parts])
+
+
 def _asker(tasks: int):
     schema = pa.schema(
         [("task", pa.int64()), ("pack", pa.int64()), ("pairs", pa.bool_()), ("left_out", pa.bool_()), ("keys", pa.binary()), ("counts", pa.binary())]
@@ -112,13 +137,12 @@ def _asker(tasks: int):
                 tokens = _read_tokens(pack)
                 learned = ~np.asarray(pack["held_out"], dtype=bool)[tokens.document]
                 for pairs, keys, place in ((False, tokens.words, tokens.word), (True, tokens.pairs, tokens.pair)):
-                    counts = np.bincount(place, weights=learned, minlength=len(keys)).astype(np.uint32)
+                    counts = np.bincount(place, weights=learned, minlength=len(keys)).astype(np.int64)
                     owner = _owner(keys, tasks)
                     found, first = np.unique(owner, return_index=True)
-                    # Within a task's range, six bytes tell pairs apart; words are counted exactly, by all eight.
-                    raw = keys.view(np.uint8).reshape(-1, 8)[:, : 6 if pairs else 8]
                     for task, a, b in zip(found.tolist(), first, np.append(first[1:], len(keys))):
-                        row = (task, pack["pack"], pairs, pack["left_out"], raw[a:b].tobytes(), counts[a:b].tobytes())
+                        own = _write_keys(keys[a:b]), _write_counts(counts[a:b])
+                        row = (task, pack["pack"], pairs, pack["left_out"], *own)
                         yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, schema.types)], schema=schema)
 
     return ask
@@ -126,17 +150,15 @@ def _asker(tasks: int):
 
 def _answer(asked: pd.DataFrame) -> pd.DataFrame:
     """Counts over all packs for the keys of each row: in all learning documents, and in those left out."""
-    size = 6 if asked["pairs"].iloc[0] else 8
-    raw = np.frombuffer(b"".join(asked["keys"]), dtype=np.uint8).reshape(-1, size)
-    keys = np.zeros((len(raw), 8), dtype=np.uint8)
-    keys[:, :size] = raw
-    counts = np.frombuffer(b"".join(asked["counts"]), dtype=np.uint32)
-    ends = np.cumsum([len(x) // 4 for x in asked["counts"]])
+    keys = [_read_keys(row) for row in asked["keys"]]
+    ends = np.cumsum(list(map(len, keys)))
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = _read_counts(asked["counts"])
     left_out = np.repeat(asked["left_out"].to_numpy(), np.diff(np.append(0, ends)))
-    distinct, place = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
-    total = np.bincount(place, weights=counts, minlength=len(distinct)).astype(np.uint32)
-    apart = np.bincount(place, weights=counts * left_out, minlength=len(distinct)).astype(np.uint32)
-    cut = lambda x: [part.tobytes() for part in np.split(x[place], ends[:-1])]
+    # Sums of whole numbers, exact up to 2**53.
+    total = np.bincount(place, weights=counts, minlength=len(distinct)).astype(np.int64)
+    apart = np.bincount(place, weights=counts * left_out, minlength=len(distinct)).astype(np.int64)
+    cut = lambda x: [_write_counts(part) for part in np.split(x[place], ends[:-1])]
     known = [int((total > 0).sum()), int((total > apart).sum())]
     return pd.DataFrame(
         {
@@ -158,8 +180,8 @@ _ANSWERS = "pack long, left_out boolean, pairs boolean, task long, total binary,
 def _counts_of(answers: pd.DataFrame, pairs: bool, fitting: bool) -> np.ndarray:
     """Counts of a pack's distinct words or pairs in order; for fitting, without the documents left out."""
     own = answers[answers["pairs"] == pairs].sort_values("task")
-    total = np.frombuffer(b"".join(own["total"]), dtype=np.uint32).astype(np.float64)
-    return total - np.frombuffer(b"".join(own["apart"]), dtype=np.uint32) if fitting else total
+    total = _read_counts(own["total"])
+    return total - _read_counts(own["apart"]) if fitting else total
 
 
 def _estimates(tokens: Tokens, words: np.ndarray, pairs: np.ndarray, n: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:

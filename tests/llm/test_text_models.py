@@ -162,6 +162,49 @@ def test_scores_equal_plain_counts(spark):
         assert found[i].score < 0
 
 
+def test_scores_equal_a_plain_mixture(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices("the cat sat on a mat and ran".split(), k=rng.randrange(0, 40))) for _ in range(90)]
+    found = {r.doc_id: r for r in ngram_lm.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    part = [zlib.crc32(str(i).encode()) % 7 for i in range(len(texts))]
+    tokens = [[*x.split(), None] for x in texts]
+
+    def model(parts):
+        """For a document's tokens, the bucket of the word before and the three estimates."""
+        learned = [t for t, p in zip(tokens, part) if p in parts]
+        words, pairs = (Counter(x for t in learned for x in y(t)) for y in (list, lambda t: zip([None, *t], t)))
+        n = sum(words.values())
+
+        def estimates(own):
+            for before, word in zip([None, *own], own):
+                after = pairs[before, word] / max(words[before], 1)
+                yield int(math.log2(words[before] + 1)), (after, words[word] / n, 1 / (len(words) + 1))
+
+        return estimates
+
+    # Weights are fitted on documents that the counts leave out.
+    fitting, steps = model({0, 1, 4, 5, 6}), Counter()
+    for own, p in zip(tokens, part):
+        for bucket, (*some, even) in fitting(own) if p == 3 else ():
+            steps[bucket, *(round(math.log2(x / even) * 8) if x else -(10**6) for x in some)] += 1
+    rows = [(*key, n) for key, n in steps.items()]
+    weights = ngram_lm.mixture_weights(ngram_lm.pd.DataFrame(rows, columns=["bucket", "after", "alone", "tokens"]))
+    scoring = model({0, 1, 3, 4, 5, 6})
+    for i, own in enumerate(tokens):
+        expected = sum(math.log10(np.dot(weights[bucket], some)) for bucket, some in scoring(own))
+        assert math.isclose(found[i].score, expected, rel_tol=1e-9)
+
+
+def test_counts_beyond_32_bits():
+    keys = np.array([5, 1 << 40, (1 << 64) - 1], dtype=np.uint64)
+    assert ngram_lm._read_keys(ngram_lm._write_keys(keys)).tolist() == keys.tolist()
+    row = {"task": 0, "pairs": True, "keys": ngram_lm._write_keys(keys)}
+    rows = [row | {"pack": i, "left_out": i == 1, "counts": ngram_lm._write_counts(np.array([3_000_000_000, i, 0]))} for i in (0, 1)]
+    answers = ngram_lm._answer(ngram_lm.pd.DataFrame(rows))
+    assert ngram_lm._counts_of(answers[:1], True, fitting=False).tolist() == [6_000_000_000, 1, 0]
+    assert ngram_lm._counts_of(answers[:1], True, fitting=True).tolist() == [3_000_000_000, 0, 0]
+
+
 def test_neighbours_are_mostly_the_nearest(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(1500, 12)) * rng.uniform(0.5, 2, size=(1500, 1))
