@@ -4,8 +4,7 @@ A text is cut at single spaces into chunks whose tokens do not depend on their
 surroundings; each distinct chunk of a batch is encoded once and kept for the
 next batches, and the texts' ids are gathered from those.
 
-Ids equal those of the tokenizers' own libraries, but for characters that
-Unicode assigned after those libraries were made, which may split elsewhere.
+Ids equal those of the tokenizers' own libraries.
 """
 
 from __future__ import annotations
@@ -13,14 +12,17 @@ from __future__ import annotations
 import base64
 import json
 import re
+import sys
 import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
+from tokenizers import Tokenizer
 
 from dialtone.llm.byte_pairs import MergeReplay
 
@@ -152,6 +154,14 @@ class ByteLevelEncoder(ChunkEncoder):
         return gather(ids, offsets_of(counts)[at], counts[at]), np.diff(ends[offsets_of(per_chunk)])
 
 
+@cache
+def unassigned_characters() -> re.Pattern:
+    """Matches characters that Python's Unicode tables don't know, and so can't compose, lower-case or split."""
+    known = [unicodedata.category(chr(i)) != "Cn" for i in range(sys.maxunicode + 1)]
+    edges = np.flatnonzero(np.diff(np.array([True, *known, True], dtype=np.int8)))
+    return re.compile("[%s]" % "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in edges.reshape(-1, 2).tolist()))
+
+
 class WordVocabularyEncoder(ChunkEncoder):
     """Ids of a lower-case vocabulary with word ends (a ``tokenizers`` JSON file), as that library gives them."""
 
@@ -173,6 +183,7 @@ class WordVocabularyEncoder(ChunkEncoder):
         self._is_end = np.zeros(max(ranks.values()) + 1, dtype=bool)
         self._is_end[[rank for token, rank in ranks.items() if token.endswith(self._END)]] = True
         self._words = regex.compile(WORD_PATTERN)
+        self._path, self._library = path, None
 
     def chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         # Words never span white space, and the vocabulary has lower-case letters only.
@@ -185,7 +196,21 @@ class WordVocabularyEncoder(ChunkEncoder):
         ids = np.array(self._encoding.encode_ordinary(text), dtype=np.int64)
         word_ends = np.append(0, np.flatnonzero(self._is_end[ids]) + 1)
         per_chunk = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        return ids, np.diff(word_ends[offsets_of(per_chunk)])
+        ends = word_ends[offsets_of(per_chunk)]
+        if text.isascii():
+            return ids, np.diff(ends)
+        unknown = unassigned_characters()
+        strange = {i: self._by_library(x) for i, x in enumerate(chunks) if not x.isascii() and unknown.search(x)}
+        if not strange:
+            return ids, np.diff(ends)
+        parts = [strange.get(i, ids[a:b]) for i, (a, b) in enumerate(zip(ends[:-1], ends[1:]))]
+        return np.concatenate(parts), np.array(list(map(len, parts)))
+
+    def _by_library(self, chunk: str) -> np.ndarray:
+        if self._library is None:
+            self._library = Tokenizer.from_file(self._path)
+            self._library.encode_special_tokens = True
+        return np.array(self._library.encode(chunk, add_special_tokens=False).ids, dtype=np.int64)
 
 
 def lower_case(text: str) -> str:

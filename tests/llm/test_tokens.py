@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import unicodedata
 import zlib
 
 import numpy as np
@@ -39,7 +40,7 @@ WORD_LIBRARY.encode_special_tokens = True
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(st.characters(codec="utf-8", exclude_categories=["Cn", "Cs"]) | st.sampled_from(" \n\t'aAeé1.")), max_size=4))
+@given(st.lists(st.text(st.characters(codec="utf-8", exclude_categories=["Cs"]) | st.sampled_from(" \n\t'aAeé1.")), max_size=4))
 def test_any_texts_encode_as_by_the_libraries(texts):
     for encoder, expected in (
         (BYTE_LEVEL, LIBRARY.encode_ordinary),
@@ -49,6 +50,14 @@ def test_any_texts_encode_as_by_the_libraries(texts):
         assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(map(expected, texts))
 
 
+def test_characters_that_python_does_not_know():
+    texts = [f"a{chr(i)}B {chr(i)} é" for i in range(0x110000) if unicodedata.category(chr(i)) == "Cn"][::60]
+    texts += [f"x{chr(i)}Y" for i in (0x1C89, 0x1C8A, 0xA7CB, 0xA7DC, 0x105C0, 0x10D50, 0x16D40, 0x1E5D0)]
+    ids, offsets = WORD_LEVEL.encode(pa.array(texts))
+    expected = WORD_LIBRARY.encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [x.ids for x in expected]
+
+
 def test_packed_documents_are_whole(spark):
     texts = [*TEXTS, "many words here " * 40]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
