@@ -12,12 +12,13 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -44,6 +45,8 @@ class PairEncoder(ChunkEncoder):
 
     def __init__(self, byte_level: str, pieces: str):
         super().__init__()
+        # Spark runs a task on every core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._first = Tokenizer.from_file(byte_level)
         self._first.encode_special_tokens = True
         self._second = SentencePieceProcessor(model_file=pieces)
@@ -52,10 +55,11 @@ class PairEncoder(ChunkEncoder):
         first = [self._first.id_to_token(i) for i in range(self.size)]
         second = [self._second.id_to_piece(i) for i in range(self._second.get_piece_size())]
         self.bytes = [b"".join(spell.get(c, c.encode()) for c in token) for token in first]
-        self.bytes += [
+        self._second_bytes = [
             bytes([int(token[3:5], 16)]) if self._second.is_byte(i) else token.replace(_SPACE, " ").encode()
             for i, token in enumerate(second)
         ]
+        self.bytes += self._second_bytes
         self.differs = len(self.bytes)
 
     def chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -71,15 +75,17 @@ class PairEncoder(ChunkEncoder):
         return cut.flatten(), pc.list_value_length(cut).to_numpy(zero_copy_only=False)
 
     def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        first = self._first.encode_batch_fast(chunks, add_special_tokens=False)
+        first = [x.ids for x in self._first.encode_batch_fast(chunks, add_special_tokens=False)]
         # The model puts a space in front by itself.
         second = self._second.encode([x[1:] for x in chunks], num_threads=1)
-        ids = []
-        for chunk, a, b in zip(chunks, first, second):
-            own = a.ids + [self.size + i for i in b]
-            same = b"".join([self.bytes[self.size + i] for i in b]) == chunk.encode()
-            ids.append(own if same else [*own, self.differs])
-        return np.array([i for own in ids for i in own], dtype=np.int64), np.array(list(map(len, ids)), dtype=np.int64)
+        second = [own if self._spells(own, x) else [*own, self.differs - self.size] for own, x in zip(second, chunks)]
+        both = [own for pair in zip(first, second) for own in pair]
+        counts = np.fromiter(map(len, both), dtype=np.int64, count=len(both))
+        ids = np.fromiter(chain.from_iterable(both), dtype=np.int64, count=counts.sum())
+        return ids + np.repeat(np.tile([0, self.size], len(chunks)), counts), counts[::2] + counts[1::2]
+
+    def _spells(self, second: list[int], chunk: str) -> bool:
+        return b"".join(map(self._second_bytes.__getitem__, second)) == chunk.encode()
 
 
 def merge_path(a: np.ndarray, b: np.ndarray, work: int) -> tuple[np.ndarray, np.ndarray]:
@@ -162,7 +168,7 @@ class Aligner:
         return marks
 
 
-_ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>"
+_ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>"
 
 
 def align_documents(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
@@ -183,40 +189,40 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(PairEncoder(byte_level, pieces))
         for batch in batches:
-            for start, end in slices(batch.column(1), 2 << 20):
+            for start, end in slices(batch.column("text"), 1 << 19):
                 part = batch.slice(start, end - start)
-                counts, digests, links, offsets = aligner.align(part.column(1))
+                counts, digests, links, offsets = aligner.align(part.column("text"))
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(links))
-                columns = [part.column(0), *map(pa.array, counts), pa.array(digests, pa.string()), lists]
+                columns = [part.column(0), part.column(1), *map(pa.array, counts), pa.array(digests, pa.string()), lists]
                 yield pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in _ALIGNED.split(", ")])
 
     path = scratch_path(spark, "aligned")
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(align, _ALIGNED)
-    rows.write.option("compression", "zstd").parquet(path)
+    texts = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")
+    )
+    texts.mapInArrow(align, _ALIGNED).write.option("compression", "zstd").parquet(path)
     aligned = spark.read.schema(_ALIGNED).parquet(path)
 
     size = SentencePieceProcessor(model_file=pieces).get_piece_size()
+    linked = aligned.select("row", F.explode("links").alias("link"))
+    counts = linked.groupBy("link").agg(F.count(F.lit(1)).alias("n"))
+    highest = F.max("n").over(Window.partitionBy(F.col("link") % size))
     # Of two linked tokens one ends with the other, so there are no more kinds of links than the
     # vocabularies' tokens have bytes, whatever the corpus holds: they fit in every task.
-    counted = aligned.select(F.explode("links").alias("link")).groupBy("link").count().orderBy("link").toArrow()
-    kinds, counts = (counted.column(i).to_numpy() for i in (0, 1))
-    highest = np.zeros(size, np.int64)
-    np.maximum.at(highest, kinds % size, counts)
-    best = counts == highest[kinds % size]
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = batch.column("links")
-            at = np.searchsorted(kinds, links.flatten().to_numpy())
-            ends = offsets_of(pc.list_value_length(links).to_numpy())
-            sums = [np.diff(offsets_of(x[at])[ends]) for x in (best, counts)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, *map(pa.array, sums)], names=[*batch.schema.names, "n_best", "count_sum"]
-            )
-
-    return aligned.mapInArrow(look_up, f"{_ALIGNED}, n_best long, count_sum long").select(
-        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), "n_best", "count_sum",
-        "groups_sha256", "links",
+    counts = F.broadcast(counts.withColumn("is_best", F.col("n") == highest))
+    sums = linked.join(counts, "link").groupBy("row").agg(
+        F.count_if("is_best").alias("n_best"), F.sum("n").alias("count_sum")
+    )
+    return aligned.join(sums, "row", "left").select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        "n_groups",
+        F.col("n_groups").alias("n_links"),  # every group ends with one
+        F.coalesce("n_best", F.lit(0)).alias("n_best"),
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"),
+        "groups_sha256",
+        "links",
     )
 
 
