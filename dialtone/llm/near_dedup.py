@@ -7,8 +7,11 @@ than there are chunks times two, some chunk has one difference at most, so the
 pair agrees on a chunk with one place left out. Signatures only propose pairs;
 links are decided on the full sets.
 
-No step writes out all pairs of a group. Members of a group are compared in
-blocks, and a block of comparisons returns no more links than connect what
+No step writes out all pairs of a group. A large group is dealt into random
+blocks twice, and members are compared within their blocks. That connects near
+copies of one text, however many there are. Only members that are then still
+apart from the rest meet all others, and only if enough of their shingles occur
+elsewhere. A block of comparisons returns no more links than connect what
 belongs together.
 """
 
@@ -101,15 +104,69 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
 
 
-def _cells(size: Column, member: Column) -> Column:
-    """The cells, each a pair of blocks, in which a member of a group of ``size`` takes part."""
-    blocks = F.ceil(size / BLOCK).cast("long")
-    own = F.pmod(F.xxhash64(member), blocks)
-    return F.transform(
-        F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.least(own, other) * blocks + F.greatest(own, other)
+def _block(size: Column, deal: int) -> Column:
+    """The block of about ``BLOCK`` members that a member of a group of ``size`` is dealt to."""
+    return F.pmod(F.xxhash64("node", F.lit(deal)), F.ceil(size / BLOCK).cast("long"))
+
+
+def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``group, node, apart`` for groups that ``links`` leave in parts: which members are outside the largest part."""
+    parts = connected_components(links)
+    labelled = members.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
+    largest = (
+        labelled.groupBy("group", "part")
+        .count()
+        .groupBy("group")
+        .agg(F.max(F.struct("count", "part")).alias("largest"))
+        .select("group", F.col("largest.count").alias("main"), F.col("largest.part").alias("main_part"))
+    )
+    return (
+        labelled.join(largest, "group")
+        .where("main < size")
+        .select("group", "node", (F.col("part") != F.col("main_part")).alias("apart"))
     )
 
 
+def _meetings(members: DataFrame) -> DataFrame:
+    """``group, node, cell``: every member that is apart shares a cell with each other member of its group."""
+    sizes = members.groupBy("group").agg(F.count_if("apart").alias("n_apart"), F.count_if(~F.col("apart")).alias("n_main"))
+    apart, main = (F.ceil(F.col(c) / BLOCK).cast("long") for c in ("n_apart", "n_main"))
+    own = F.when(F.col("apart"), _block(F.col("n_apart"), 3)).otherwise(apart + _block(F.col("n_main"), 3))
+    # Blocks of the largest part need not meet each other.
+    last = F.when(F.col("apart"), apart + main - 1).otherwise(apart - 1)
+    cells = F.transform(
+        F.sequence(F.lit(0).cast("long"), last),
+        lambda other: F.least(own, other) * (apart + main) + F.greatest(own, other),
+    )
+    return members.join(sizes.where("n_apart > 0"), "group").select("group", "node", F.explode(cells).alias("cell"))
+
+
+def _connect(
+    members: DataFrame,
+    compare: Callable[[DataFrame], DataFrame],
+    saved: Callable[[DataFrame, str], DataFrame],
+    hopeful: Callable[[DataFrame], DataFrame] = lambda rest: rest,
+) -> DataFrame:
+    """Links that connect in each group what a comparison of all its members would.
+
+    ``members`` has ``group, node``. ``compare`` takes ``group, node, cell`` and
+    links the near members of each cell. ``hopeful`` may leave out members that
+    are apart and near no other.
+    """
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = saved(members.join(sizes, "group").select("group", "node", "size"), "members")
+    links = saved(compare(members.select("group", "node", _block(F.col("size"), 1).alias("cell"))), "links")
+    large = members.where(F.col("size") > BLOCK)
+    if large.isEmpty():
+        return links
+    again = compare(large.select("group", "node", _block(F.col("size"), 2).alias("cell")))
+    links = links.unionAll(saved(again, "links"))
+    rest = saved(_apart(large, links), "apart")
+    if rest.isEmpty():
+        return links
+    return links.unionAll(saved(compare(_meetings(saved(hopeful(rest), "hopeful"))), "links"))
+
+
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,7 +182,7 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
             )
 
     return docs.mapInArrow(
-        sketch, "doc_id long, row_key long, n_shingles long, set_hash binary, signature binary"
+        sketch, "doc_id long, row_key binary, n_shingles long, set_hash binary, signature binary"
     )
 
 
@@ -138,20 +195,20 @@ def _keys(sets: DataFrame, distance: int) -> DataFrame:
             found = chunk_keys(signatures, distance)
             nodes = np.repeat(batch.column(0).to_numpy(), found.shape[1])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.ravel().view(np.int64)), pa.array(nodes)], names=["key", "node"]
+                [pa.array(found.ravel().view(np.int64)), pa.array(nodes)], names=["group", "node"]
             )
 
-    return sets.select("node", "signature").mapInArrow(keys, "key long, node long")
+    return sets.select("node", "signature").mapInArrow(keys, "group long, node long")
 
 
 def _near_signatures(distance: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Links between the members of each cell whose signatures are within ``distance``."""
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["key", "cell"], kind="stable")
+        rows = rows.sort_values(["group", "cell"], kind="stable")
         nodes = rows["node"].to_numpy()
         signatures = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint16).reshape(-1, PLACES)
-        key, cell = rows["key"].to_numpy(), rows["cell"].to_numpy()
+        key, cell = rows["group"].to_numpy(), rows["cell"].to_numpy()
         starts = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (cell[1:] != cell[:-1])))
         sizes = np.diff(np.append(starts, len(rows)))
         pairs = starts[sizes == 2]
@@ -179,9 +236,25 @@ def _similar_texts(words: int, percent: int) -> Callable[[pd.DataFrame], pd.Data
     return link
 
 
+def _own_shingles(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``group, node, shingle`` for every shingle of the texts, in batches of one text each."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups, nodes = (batch.column(i).to_pylist() for i in range(2))
+            for group, node, own in zip(groups, nodes, shingle_sets(batch.column(2).to_pylist(), words)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(own), x)) for x in (group, node)] + [pa.array(own.view(np.int64))],
+                    names=["group", "node", "shingle"],
+                )
+
+    return explode
+
+
 def _row_key(docs: DataFrame) -> Column:
-    """Tells rows apart even where ids are missing or repeated."""
-    return F.xxhash64(docs["doc_id"].cast("long"), _text(docs))
+    """128 bits that tell rows apart even where ids are missing or repeated."""
+    doc_id = F.coalesce(docs["doc_id"].cast("long").cast("string"), F.lit(""))
+    return F.unhex(F.md5(F.concat(doc_id, F.lit(":"), _text(docs))))
 
 
 def _text(docs: DataFrame) -> Column:
@@ -204,39 +277,50 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     sets = saved(
         sketches.where("n_shingles > 0")
         .groupBy("set_hash")
-        .agg(F.min("doc_id").alias("first_id"), F.first("row_key").alias("row_key"), F.first("signature").alias("signature"))
+        .agg(F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("row_key", "signature", "n_shingles")))
         .withColumn("node", F.monotonically_increasing_id()),
         "sets",
     )
     distance = search_distance(percent / 100)
-    size = F.count(F.lit(1)).over(Window.partitionBy("key"))
-    proposed = saved(
-        _keys(sets, distance)
-        .withColumn("size", size)
-        .where("size > 1")
-        .select("key", "node", F.explode(_cells(F.col("size"), F.col("node"))).alias("cell")),
-        "proposed",
-    )
-    tasks = 1 + proposed.count() // 200_000
-    near = (
-        proposed.join(sets.select("node", "signature"), "node")
-        .groupBy(F.pmod(F.xxhash64("key", "cell"), F.lit(tasks)))
-        .applyInPandas(_near_signatures(distance), "a long, b long")
-    )
+
+    def near_signatures(cells: DataFrame) -> DataFrame:
+        cells = saved(cells, "cells")
+        tasks = 1 + cells.count() // 200_000
+        return (
+            cells.join(sets.select("node", "signature"), "node")
+            .groupBy(F.pmod(F.xxhash64("group", "cell"), F.lit(tasks)))
+            .applyInPandas(_near_signatures(distance), "a long, b long")
+        )
+
     # Many keys propose the same links.
-    families = connected_components(saved(near.distinct(), "near"))
-    size = F.count(F.lit(1)).over(Window.partitionBy("component"))
-    members = (
-        families.withColumn("size", size)
-        .join(sets.select("node", "row_key"), "node")
-        .select("row_key", "node", "component", F.explode(_cells(F.col("size"), F.col("node"))).alias("cell"))
-    )
-    links = (
-        rows.select("row_key", "text")
-        .join(members, "row_key")
-        .groupBy("component", "cell")
-        .applyInPandas(_similar_texts(shingle_words, percent), "a long, b long")
-    )
+    near = _connect(_keys(sets, distance), near_signatures, saved).distinct()
+    families = connected_components(saved(near, "near")).select(F.col("component").alias("group"), "node")
+
+    def with_texts(members: DataFrame) -> DataFrame:
+        return rows.select("row_key", "text").join(members.join(sets.select("node", "row_key"), "node"), "row_key")
+
+    def similar_texts(cells: DataFrame) -> DataFrame:
+        return with_texts(cells).groupBy("group", "cell").applyInPandas(
+            _similar_texts(shingle_words, percent), "a long, b long"
+        )
+
+    def sharing_enough(rest: DataFrame) -> DataFrame:
+        """Without the members that are apart and have too many shingles which no other member has."""
+        alone = (
+            with_texts(rest)
+            .select("group", "node", "text")
+            .mapInArrow(_own_shingles(shingle_words), "group long, node long, shingle long")
+            .groupBy("group", "shingle")
+            .agg(F.count(F.lit(1)).alias("holders"), F.min("node").alias("node"))
+            .where("holders = 1")
+            .groupBy("node")
+            .agg(F.count(F.lit(1)).alias("alone"))
+            .join(sets.select("node", "n_shingles"), "node")
+            .where(F.col("alone") * 100 > F.col("n_shingles") * (100 - percent))
+        )
+        return rest.where("not apart").unionAll(rest.where("apart").join(alone, "node", "left_anti").select(rest.columns))
+
+    links = _connect(families, similar_texts, saved, sharing_enough)
     groups = connected_components(saved(links.distinct(), "links"))
     named = sets.join(groups, "node", "left").select(
         "set_hash", "first_id", F.coalesce("component", "node").alias("component")
@@ -296,7 +380,7 @@ def remove_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     )
     path = scratch_path(docs.sparkSession, "stays")
     stays.write.parquet(path)
-    stays = docs.sparkSession.read.schema("row_key long, repeated boolean").parquet(path)
+    stays = docs.sparkSession.read.schema("row_key binary, repeated boolean").parquet(path)
     rows = docs.select(_row_key(docs).alias("row_key"), F.struct("*").alias("doc"))
     once = rows.join(stays.where("not repeated"), "row_key", "left_semi")
     # Few rows are repeated whole, so only these are brought together.

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from dialtone.llm import near_dedup
 from dialtone.llm.exact_dedup import exact_duplicates
 from dialtone.llm.line_dedup import remove_repeated_lines
 from dialtone.llm.near_dedup import chunk_keys, near_duplicates, np, remove_near_duplicates, search_distance
@@ -98,6 +99,46 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark):
     assert kept == {i for i, x in enumerate(plain_groups(texts, 5, 80)) if i == x}
 
 
+def test_large_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    # Groups of more than six members count as large here.
+    monkeypatch.setattr(near_dedup, "BLOCK", 6)
+    rng = random.Random(8)
+    page = [f"w{i}" for i in range(60)]
+    texts = []
+    for i in range(70):
+        # Near copies, copies with long changes of their own, and pairs of these.
+        own = [f"own{i // 2}x{k}" for k in range(rng.choice((1, 2, 14, 20)))]
+        at = rng.randrange(60 - len(own))
+        texts.append(" ".join(page[:at] + own + page[at + len(own) :]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for size, percent in ((3, 85), (5, 80)):
+        found = {r.doc_id: r.component_id for r in near_duplicates(docs, size, percent).collect()}
+        expected = plain_groups(texts, size, percent)
+        assert [found[i] for i in range(len(texts))] == expected
+        assert max(Counter(expected).values()) > 6 and len(set(expected)) > 6
+
+
+def test_comparisons_grow_in_proportion_to_a_group(spark):
+    compared = []
+
+    def saved(df, name):
+        path = near_dedup.scratch_path(spark, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    def all_near(cells):
+        """Every member is near every other, but for one that is near nothing."""
+        compared.append(cells.count())
+        first = cells.where("node > 0").groupBy("group", "cell").agg(near_dedup.F.min("node").alias("a"))
+        return cells.where("node > 0").join(first, ["group", "cell"]).where("node > a").selectExpr("a", "node AS b")
+
+    n = 50_000
+    links = near_dedup._connect(spark.range(n).selectExpr("7L AS group", "id AS node"), all_near, saved)
+    parts = near_dedup.connected_components(links)
+    assert (parts.count(), parts.select("component").distinct().count()) == (n - 1, 1)
+    assert len(compared) == 3 and sum(compared) < 3.1 * n
+
+
 def test_signatures_within_the_distance_share_a_key():
     rng = np.random.default_rng(3)
     distance = search_distance(0.85)
