@@ -104,9 +104,14 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
 
 
+def _blocks(size: Column) -> Column:
+    """Into how many blocks a group of ``size`` is dealt: a power of two, so that groups with the same members agree."""
+    return F.pow(F.lit(2), F.greatest(F.lit(0), F.ceil(F.log2(size / BLOCK)))).cast("long")
+
+
 def _block(size: Column, deal: int) -> Column:
-    """The block of about ``BLOCK`` members that a member of a group of ``size`` is dealt to."""
-    return F.pmod(F.xxhash64("node", F.lit(deal)), F.ceil(size / BLOCK).cast("long"))
+    """The block of up to about ``BLOCK`` members that a member of a group of ``size`` is dealt to."""
+    return F.pmod(F.xxhash64("node", F.lit(deal)), _blocks(size))
 
 
 def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -130,7 +135,7 @@ def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
 def _meetings(members: DataFrame) -> DataFrame:
     """``group, node, cell``: every member that is apart shares a cell with each other member of its group."""
     sizes = members.groupBy("group").agg(F.count_if("apart").alias("n_apart"), F.count_if(~F.col("apart")).alias("n_main"))
-    apart, main = (F.ceil(F.col(c) / BLOCK).cast("long") for c in ("n_apart", "n_main"))
+    apart, main = (_blocks(F.col(c)) for c in ("n_apart", "n_main"))
     own = F.when(F.col("apart"), _block(F.col("n_apart"), 3)).otherwise(apart + _block(F.col("n_main"), 3))
     # Blocks of the largest part need not meet each other.
     last = F.when(F.col("apart"), apart + main - 1).otherwise(apart - 1)
@@ -205,7 +210,8 @@ def _near_signatures(distance: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Links between the members of each cell whose signatures are within ``distance``."""
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["group", "cell"], kind="stable")
+        # The smallest node comes first and gets most links, so that many keys propose the same ones.
+        rows = rows.sort_values(["group", "cell", "node"])
         nodes = rows["node"].to_numpy()
         signatures = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint16).reshape(-1, PLACES)
         key, cell = rows["group"].to_numpy(), rows["cell"].to_numpy()
@@ -292,22 +298,21 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
             .applyInPandas(_near_signatures(distance), "a long, b long")
         )
 
-    # Many keys propose the same links.
     near = _connect(_keys(sets, distance), near_signatures, saved).distinct()
-    families = connected_components(saved(near, "near")).select(F.col("component").alias("group"), "node")
-
-    def with_texts(members: DataFrame) -> DataFrame:
-        return rows.select("row_key", "text").join(members.join(sets.select("node", "row_key"), "node"), "row_key")
+    families = saved(connected_components(saved(near, "near")).select(F.col("component").alias("group"), "node"), "families")
+    # Only these texts are moved again.
+    named = families.join(sets.select("node", "row_key"), "node").select("node", "row_key")
+    texts = saved(rows.select("row_key", "text").join(named, "row_key").select("node", "text"), "texts")
 
     def similar_texts(cells: DataFrame) -> DataFrame:
-        return with_texts(cells).groupBy("group", "cell").applyInPandas(
+        return cells.join(texts, "node").groupBy("group", "cell").applyInPandas(
             _similar_texts(shingle_words, percent), "a long, b long"
         )
 
     def sharing_enough(rest: DataFrame) -> DataFrame:
         """Without the members that are apart and have too many shingles which no other member has."""
         alone = (
-            with_texts(rest)
+            rest.join(texts, "node")
             .select("group", "node", "text")
             .mapInArrow(_own_shingles(shingle_words), "group long, node long, shingle long")
             .groupBy("group", "shingle")
