@@ -1,8 +1,7 @@
 """What was billed for the deals: reconciliation, revenue and returning buyers.
 
-Invoice lines are first added up per deal, so that a deal with many of them
-costs one row in the join, and every other table is reduced to one row per key:
-copies and corrections never count an invoice line twice.
+Invoice lines are first added up per deal, and every other table is reduced to
+one row per key: copies and corrections never count an invoice line twice.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from dialtone.functions.money import money, money_out
 from dialtone.functions.spelling import DEPARTMENTS, canonical, one_spelling
 from dialtone.functions.time import day_utc
+from dialtone.operators.spread import tasks_for
 from dialtone.sources.tables import load_tables
 
 
@@ -20,30 +20,32 @@ def _month(c: str) -> F.Column:
     return F.trunc(day_utc(c), "month")
 
 
+def _per_deal(entries: DataFrame) -> DataFrame:
+    """Sold and billed lines added up per deal, with the different quantities sold."""
+    return entries.groupBy("deal_id").agg(
+        F.sum("n").alias("invoices"),
+        F.sum("billed").alias("billed_units"),
+        F.count_if((F.col("n") == 0) & F.col("deal_id").isNotNull()).alias("_known"),
+        F.collect_set("sold").alias("_sold"),
+    )
+
+
 def invoice_reconciliation(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """Every deal beside what was billed for it.
 
     ``status`` is ``matched`` if the billed units equal any quantity recorded
     for the deal, ``differs`` if not, ``not_invoiced`` or ``unknown_deal``.
     """
-    billed = invoices.groupBy("deal_id").agg(
-        F.count(F.lit(1)).alias("invoices"), F.sum("quantity").alias("billed_units")
-    )
-    sold = lines.select("id", F.col("quantity").alias("sold")).distinct()
-    deals = (
-        sold.join(billed, F.col("id") == F.col("deal_id"), "full")
-        .groupBy(F.coalesce("id", "deal_id").alias("deal_id"))
-        .agg(
-            F.coalesce(F.max("invoices"), F.lit(0)).cast("bigint").alias("invoices"),
-            F.max("billed_units").alias("billed_units"),
-            F.count("id").alias("_known"),
-            F.bool_or(F.col("sold") == F.col("billed_units")).alias("_equal"),
-        )
-    )
+    sold = lines.select(F.col("id").alias("deal_id"), F.col("quantity").cast("bigint").alias("sold"), F.lit(0).alias("n"))
+    billed = invoices.select("deal_id", F.col("quantity").alias("billed"), F.lit(1).alias("n"))
+    both = sold.unionByName(billed, allowMissingColumns=True)
+    # Invoice lines without a deal are one group of any size: their sums are made where they are read.
+    loose = _per_deal(both.where("deal_id is null"))
+    deals = _per_deal(both.where("deal_id is not null").repartition(tasks_for(lines, invoices), "deal_id")).unionAll(loose)
     status = (
         F.when(F.col("_known") == 0, "unknown_deal")
         .when(F.col("invoices") == 0, "not_invoiced")
-        .when(F.col("_equal"), "matched")
+        .when(F.array_contains("_sold", F.col("billed_units")), "matched")
         .otherwise("differs")
     )
     return deals.select("deal_id", "invoices", "billed_units", status.alias("status"))
