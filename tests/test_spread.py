@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialtone.operators import spread
-from dialtone.plans import billing
+from dialtone.plans import billing, graph
 
 
 @pytest.fixture
@@ -20,3 +20,9 @@ def test_reconciled_deals_are_dealt_by_number(spark, small_tasks):
     assert per_task < 100
     got = {tuple(r) for r in deals.groupBy("status").count().collect()}
     assert got == {("unknown_deal", 1), ("not_invoiced", 9), ("matched", 996), ("differs", 995)}
+
+
+def test_companies_with_the_same_agents_cost_few_links(spark):
+    sales = spark.range(60 * 40).selectExpr("id % 60 AS caller_id", "CONCAT('C', id DIV 60) AS company")
+    assert graph.company_links(sales).count() == 60
+    assert {tuple(r)[1:] for r in graph.connected_agents(sales).collect()} == {(0, 60)}
