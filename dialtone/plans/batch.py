@@ -27,7 +27,7 @@ from dialtone.operators.ranking import asc, desc
 from dialtone.schemas import TABLES
 from dialtone.session import scratch_path, shared_dir
 from dialtone.sources.tables import load_table, load_tables
-from dialtone.sources.csv import read_csv_table, read_csv_text, write_csv, write_single_csv
+from dialtone.sources.csv import must_read_whole, read_csv_table, read_csv_text, write_csv, write_single_csv
 
 ACTIVITY, PROFILES, LINES = R.ACTIVITY, R.PROFILES, R.LINES
 INPUTS = (ACTIVITY, PROFILES, LINES)
@@ -80,11 +80,16 @@ def write_report(report: str, tables: dict[str, DataFrame], path: str) -> None:
 
 
 def read_inputs(spark: SparkSession, inputs: dict[str, str], multi_line: bool = True) -> dict[str, DataFrame]:
-    """The three CSV inputs, typed by header name; only present columns are typed."""
-    return {
-        name: read_csv_table(spark, inputs[name], TABLES[name], required=[], table=name, multi_line=multi_line)
-        for name in INPUTS
-    }
+    """The three CSV inputs, typed by header name; only present columns are typed.
+
+    With ``multi_line``, the files of an input are looked through for line
+    breaks inside fields, and are split among tasks if there are none.
+    """
+    tables = {}
+    for name in INPUTS:
+        whole = multi_line and must_read_whole(spark, inputs[name])
+        tables[name] = read_csv_table(spark, inputs[name], TABLES[name], required=[], table=name, multi_line=whole)
+    return tables
 
 
 def stage_inputs(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
@@ -112,8 +117,8 @@ def run_report_batch(
     """Run the reports on the CSV ``inputs`` (table name -> folder) into ``out_dir``.
 
     Returns ``(report, row_count)`` with the data rows counted from the
-    written files. Set ``multi_line`` to false for inputs without line breaks
-    inside fields; their files are then split among tasks.
+    written files. Set ``multi_line`` to false for inputs known to have no line
+    breaks inside fields; this saves looking for them.
     """
     tables = stage_inputs(spark, read_inputs(spark, inputs, multi_line), out_dir)
     counts = []

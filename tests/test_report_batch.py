@@ -5,7 +5,7 @@ import uuid
 
 import pytest
 
-from dialtone.plans.batch import ORDERS, ordered_report_files, preview_reports, run_report_batch
+from dialtone.plans.batch import ORDERS, ordered_report_files, preview_reports, read_inputs, run_report_batch
 from dialtone.schemas import ACTIVITY, DEAL_LINES, PROFILES
 from dialtone.session import shared_dir
 
@@ -46,6 +46,24 @@ def test_files_stand_in_report_order(spark, inputs, tmp_path):
     assert [x for x in os.listdir(staged) if x.startswith("report-inputs")] == before
 
 
+def test_files_are_split_unless_a_field_holds_a_line_break(spark, tables, tmp_path):
+    # Made-up companies, one of them with a line break and a quote in its name.
+    plain = spark.range(1, 2001).selectExpr("id", "id AS caller_id", "'Acme' AS company", "1 AS quantity")
+    broken = plain.where("id = 7").selectExpr("id", "caller_id", "'Ac\\n\"me' AS company", "quantity")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        for name, lines, split in [("plain", plain, True), ("broken", plain.unionAll(broken), False)]:
+            paths = {t: str(tmp_path / name / t) for t in tables}
+            for t, df in (tables | {"deal_lines": lines}).items():
+                df.coalesce(1).write.options(header=True, escape='"').csv(paths[t])
+            got = read_inputs(spark, paths)["deal_lines"]
+            assert (got.rdd.getNumPartitions() > 1) == split
+            columns = lines.columns
+            assert sorted(got.select(*columns).collect()) == sorted(lines.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_missing_column_is_named(spark, tables, inputs, tmp_path):
     short = str(tmp_path / "short")
     tables["agent_activity"].drop("calls_made").write.option("header", True).csv(short)
