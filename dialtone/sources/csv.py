@@ -63,12 +63,14 @@ def must_read_whole(spark: SparkSession, path: str) -> bool:
     """Whether a CSV folder may hold line breaks inside fields, so that its files can't be split among tasks.
 
     Until a quoted field holds a line break, every line has an even number of
-    quotes. Carriage returns and lines of blanks count too, since they can read
-    differently in a split file.
+    quotes, and whatever is quoted fills its field. Carriage returns and lines
+    of blanks count too, since they can read differently in a split file.
     """
     line = F.col("value")
     quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
-    odd = (quotes % 2 == 1) | line.contains("\r") | line.rlike(r"^[\x00-\x20]+$")
+    # With one quote in place of each quoted text, only commas and other quotes may stand beside a quote.
+    stray = F.regexp_replace(line, '"[^"]*"', '"').rlike('[^,"]"|"[^,"]')
+    odd = (quotes % 2 == 1) | stray | line.contains("\r") | line.rlike(r"^[\x00-\x20]+$")
     return not spark.read.option("lineSep", "\n").text(path).where(odd).isEmpty()
 
 

@@ -6,8 +6,10 @@ Names and addresses are made up for the tests.
 import glob
 import os
 
+import pytest
+
 from dialtone.schemas import PROFILES
-from dialtone.sources.csv import read_csv_table, read_csv_text, write_csv, write_single_csv
+from dialtone.sources.csv import must_read_whole, read_csv_table, read_csv_text, write_csv, write_single_csv
 
 
 def test_round_trip_keeps_every_value(spark, tmp_path):
@@ -41,3 +43,20 @@ def test_single_file_overwrite(spark, tmp_path):
     parts = glob.glob(os.path.join(path, "part-*"))
     assert len(parts) == 1
     assert sorted(int(r.n) for r in read_csv_text(spark, path).collect()) == [0, 1, 2]
+
+
+@pytest.mark.parametrize(
+    "text, whole",
+    [
+        ('1,"a, ""b""",""\n2,,"""c"""\n', False),
+        ('1,"a\nb"\n', True),
+        # A quote inside an unquoted field makes the number of quotes even.
+        ('x"y,"a\nb",z"w\n', True),
+        ('x","a\nb","z\n', True),
+        ("1,a\r\n2,b\r\n", True),
+    ],
+)
+def test_line_breaks_inside_fields_are_found(spark, tmp_path, text, whole):
+    # Made-up fields, some of them badly quoted.
+    (tmp_path / "part-0.csv").write_bytes(b"id,a,b\n" + text.encode())
+    assert must_read_whole(spark, str(tmp_path)) == whole
