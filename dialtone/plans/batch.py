report_batch_rerun: read only the inputs that the chosen reports need

Symptom: A batch run of a few chosen reports read, checked and staged all three CSV inputs, also the deal lines that none of those reports uses. A restarted job paid for that twice.
Evidence: On 3,240,000 deal lines, the stages that look through the deal-line CSV for line breaks and write it as Parquet ran once for three agent reports and again for the full run; they were the four longest stages of report_batch_rerun.
Fix: The job works out from the columns each report declares which inputs it needs, and reads and stages only these. A run of all reports still stages all three.
Effect: at 1 GB of input CPU 1777 -> 1381 s, shuffle 2.15 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 14.21 -> 8.05 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 508 -> 508 MB; at 6 GB of input CPU 7760 -> 5818 s, shuffle 16.99 -> 17.01 GB, spill 0.00 -> 0.00 GB, read 87.26 -> 49.44 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 822 -> 822 MB; with hot keys, at 1 GB of input CPU 1638 -> 1257 s, shuffle 1.59 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 14.09 -> 7.97 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -16,7 +16,7 @@ stay.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,14 +79,21 @@ def write_report(report: str, tables: dict[str, DataFrame], path: str) -> None:
         write_single_csv(REPORTS[report](tables), path, sort_by=order)
 
 
-def read_inputs(spark: SparkSession, inputs: dict[str, str], multi_line: bool = True) -> dict[str, DataFrame]:
-    """The three CSV inputs, typed by header name; only present columns are typed.
+def inputs_of(reports: Sequence[str]) -> list[str]:
+    """The inputs that at least one of ``reports`` reads."""
+    return [name for name in INPUTS if any(name in R.READS[report] for report in reports)]
+
+
+def read_inputs(
+    spark: SparkSession, inputs: dict[str, str], multi_line: bool = True, names: Sequence[str] = INPUTS
+) -> dict[str, DataFrame]:
+    """The CSV inputs ``names``, typed by header name; only present columns are typed.
 
     With ``multi_line``, the files of an input are looked through for line
     breaks inside fields, and are split among tasks if there are none.
     """
     tables = {}
-    for name in INPUTS:
+    for name in names:
         whole = multi_line and must_read_whole(spark, inputs[name])
         tables[name] = read_csv_table(spark, inputs[name], TABLES[name], required=[], table=name, multi_line=whole)
     return tables
@@ -117,12 +124,14 @@ def run_report_batch(
     """Run the reports on the CSV ``inputs`` (table name -> folder) into ``out_dir``.
 
     Returns ``(report, row_count)`` with the data rows counted from the
-    written files. Set ``multi_line`` to false for inputs known to have no line
-    breaks inside fields; this saves looking for them.
+    written files. With ``reports``, only these run, and only the inputs that
+    they need are read. Set ``multi_line`` to false for inputs known to have no
+    line breaks inside fields; this saves looking for them.
     """
-    tables = stage_inputs(spark, read_inputs(spark, inputs, multi_line), out_dir)
+    reports = reports or list(REPORTS)
+    tables = stage_inputs(spark, read_inputs(spark, inputs, multi_line, inputs_of(reports)), out_dir)
     counts = []
-    for name in reports or list(REPORTS):
+    for name in reports:
         R.check_inputs(name, tables)
         path = f"{out_dir.rstrip('/')}/{name}"
         write_report(name, tables, path)

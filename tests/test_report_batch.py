@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from hashlib import sha256
 
 import pytest
 
@@ -64,6 +65,18 @@ def test_files_are_split_unless_a_field_holds_a_line_break(spark, tables, tmp_pa
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_chosen_reports_read_only_their_inputs(spark, inputs, tmp_path):
+    out = str(tmp_path / "out")
+    chosen = ["department_summary", "top_performers"]
+    counts = run_report_batch(spark, inputs, out, reports=chosen)
+    staged = f"{shared_dir(spark).removeprefix('file:')}/dialtone/report-inputs-{sha256(out.encode()).hexdigest()[:24]}"
+    assert sorted(os.listdir(staged)) == ["agent_activity", "agent_profiles"]
+    # Reports on deal lines need all three, and a full run replaces what a partial one left.
+    every = {r.report: r.row_count for r in run_report_batch(spark, inputs, out).collect()}
+    assert sorted(os.listdir(staged)) == sorted(inputs)
+    assert {r.report: r.row_count for r in counts.collect()} == {report: every[report] for report in chosen}
+
+
 def test_missing_column_is_named(spark, tables, inputs, tmp_path):
     short = str(tmp_path / "short")
     tables["agent_activity"].drop("calls_made").write.option("header", True).csv(short)
