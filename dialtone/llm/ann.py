nearest_neighbours: compare a query with each vector of a shard once

Symptom: Searching and building the small-world graphs took most of the CPU time of nearest_neighbours, all of it in Python.
Evidence: On 51,282 vectors, Python took 4,778 of 6,018 CPU seconds per input GB. Each search step fetched and multiplied all neighbours of a node, though most had been seen before, and sorted its list of the best anew even if nothing got onto it; each query's results were then sorted in a table of their own. For 50 queries on 1,000 vectors that made 311,686 products.
Fix: A step multiplies only vectors not seen yet, and updates only the lists that one of them can enter. Results are sorted as plain arrays. A task searches 512 queries at a time, not 1,024, which keeps its memory lower. Graphs and neighbours found on 16,384 vectors are identical byte for byte.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 567 -> 337 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 46 -> 26 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 13869 -> 5772 s, shuffle 2.14 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 760 -> 314 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 0.6 GB of input CPU 386 -> 262 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -62,29 +62,30 @@ class SmallWorld:
         seen[:, -1] = True
         best = np.full((len(queries), width), -1, dtype=np.int64)
         score = np.full((len(queries), width), -np.inf, dtype=np.float32)
-        opened = np.zeros((len(queries), width), dtype=bool)
         best[:, 0] = start[:, 0]
         score[:, 0] = np.einsum("ij,ij->i", queries, self.vectors[start[:, 0]])
+        waiting = score.copy()  # the products of nodes not yet looked at
         seen[rows, start[:, 0]] = True
         while len(rows):
-            waiting = np.where(opened[rows] | (best[rows] < 0), -np.inf, score[rows])
-            place = waiting.argmax(axis=1)
-            more = waiting[np.arange(len(rows)), place] > -np.inf
+            place = waiting[rows].argmax(axis=1)
+            more = waiting[rows, place] > -np.inf
             rows, place = rows[more], place[more]
-            if not len(rows):
-                break
-            opened[rows, place] = True
+            waiting[rows, place] = -np.inf
             near = links[best[rows, place]]
             fresh = ~seen[rows[:, None], near]
-            seen[rows[:, None], near] = True
-            products = np.einsum("ijk,ik->ij", self.vectors[near], queries[rows])
-            products[~fresh] = -np.inf
-            every = np.concatenate([score[rows], products], axis=1)
+            asking, found = rows[fresh.nonzero()[0]], near[fresh]
+            seen[asking, found] = True
+            products = np.full(near.shape, -np.inf, dtype=np.float32)
+            products[fresh] = np.einsum("ij,ij->i", self.vectors.take(found, axis=0), queries.take(asking, axis=0))
+            # The last column holds the least product kept; most steps find nothing that reaches it.
+            gains = (fresh & (products >= score[rows, -1:])).any(axis=1)
+            to, near, products = rows[gains], np.where(fresh, near, -1)[gains], products[gains]
+            every = np.concatenate([score[to], products], axis=1)
             chosen = np.argpartition(-every, width - 1, axis=1)[:, :width]
-            take = lambda a, b: np.take_along_axis(np.concatenate([a, b], axis=1), chosen, axis=1)
-            opened[rows] = take(opened[rows], np.zeros_like(fresh))
-            best[rows] = take(best[rows], np.where(fresh, near, -1))
-            score[rows] = np.take_along_axis(every, chosen, axis=1)
+            chosen += np.arange(len(to))[:, None] * every.shape[1]  # places in the flattened arrays
+            score[to] = every.take(chosen)
+            waiting[to] = np.concatenate([waiting[to], products], axis=1).take(chosen)
+            best[to] = np.concatenate([best[to], near], axis=1).take(chosen)
         order = np.argsort(-score, axis=1, kind="stable")
         return np.take_along_axis(best, order, axis=1), np.take_along_axis(score, order, axis=1)
 
@@ -180,21 +181,21 @@ def _searcher(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
         levels = [np.frombuffer(x, dtype=np.int32).reshape(len(vectors), -1) for x in shard["links"]]
         graph, ends = SmallWorld(on_sphere(vectors), levels), np.cumsum(counts)
         parts = []
-        for first in range(0, len(queries), 2 * BATCH):
-            some = queries.iloc[first : first + 2 * BATCH]
+        for first in range(0, len(queries), BATCH):
+            some = queries.iloc[first : first + BATCH]
             wanted = np.stack(some["embedding"]).astype(np.float64)
             unit = wanted / np.abs(wanted).max(axis=1, keepdims=True)
             unit /= np.linalg.norm(unit, axis=1, keepdims=True)
             found = graph.search(np.column_stack([unit, np.zeros(len(unit))]).astype(np.float32))
             for query_id, query, nodes in zip(some["vec_id"], wanted, found):
                 nodes = nodes[nodes >= 0]
-                scores = vectors[nodes] @ query
                 # Of a vector that many rows share, the smallest ids can come first; one of them may be the query.
                 own = [ids[ends[x] - counts[x] : ends[x]][: k + 1] for x in nodes]
-                part = pd.DataFrame({"vec_id": np.concatenate(own), "score": np.repeat(scores, list(map(len, own)))})
-                part = part[part["vec_id"] != query_id].sort_values(["score", "vec_id"], ascending=[False, True])
-                parts.append(part.head(k).assign(query_id=query_id))
-        return pd.concat(parts)[["query_id", "vec_id", "score"]]
+                near, scores = np.concatenate(own), np.repeat(vectors[nodes] @ query, list(map(len, own)))
+                order = np.lexsort((near, -scores))
+                order = order[near[order] != query_id][:k]
+                parts.append((np.full(len(order), query_id), near[order], scores[order]))
+        return pd.DataFrame(dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*parts)))))
 
     return search
 

@@ -243,3 +243,30 @@ def test_neighbours_of_vectors_of_very_different_length(spark):
     assert hits >= 0.9 * 20 * 50
     # The one vector of another size has nothing to be compared with.
     assert {r.query_id for r in found} == set(range(0, 3000, 60))
+
+
+def test_a_search_compares_a_query_with_a_node_once(monkeypatch):
+    vectors = ann.on_sphere(np.random.default_rng(8).normal(size=(1000, 8)))
+    graph, einsum, made = ann.SmallWorld(vectors), np.einsum, []
+
+    def counted(*args):
+        made.append(einsum(*args))
+        return made[-1]
+
+    monkeypatch.setattr(np, "einsum", counted)
+    found = graph.search(vectors[:50])
+    # The upper levels hold a tenth of the nodes again at most.
+    assert sum(x.size for x in made) <= 50 * 1000 * 1.1
+    nearest = np.argsort(-(vectors[:50] @ vectors.T), axis=1)[:, :20]
+    assert np.mean([len({*a} & {*b[:20]}) for a, b in zip(nearest.tolist(), found.tolist())]) > 19
+
+
+def test_neighbours_in_a_shard_with_shared_vectors_and_repeated_queries():
+    # Ids 0 to 5 share a vector; query 3 comes with two vectors.
+    vectors = [[1.0, 0.0]] * 6 + [[0.0, 1.0], [0.6, 0.8]]
+    shard = ann._build(ann.pd.DataFrame({"vec_id": range(8), "embedding": vectors, "shard": 0, "size": 2, "band": 0}))
+    queries = ann.pd.DataFrame({"vec_id": [3, 3, 9], "embedding": [[1.0, 0.0], [0.0, 2.0], [-1.0, 0.0]]})
+    found = ann._searcher(3)(queries, shard)
+    assert found["query_id"].tolist() == [3] * 6 + [9] * 3
+    assert found["vec_id"].tolist() == [0, 1, 2, 6, 7, 0, 6, 7, 0]
+    assert np.allclose(found["score"], [1, 1, 1, 2, 1.6, 0, 0, -0.6, -1])
