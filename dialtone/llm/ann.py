nearest_neighbours: find each vector's largest component once

Symptom: Sorting vectors by length before they are indexed took far more CPU time in Spark than one pass over their components needs.
Evidence: On 51,282 vectors, nearest_neighbours took 1,190 JVM CPU seconds per input GB. The largest component was worked out again for each component of a vector, so the work grew with the square of the vector's size, and a filter that Spark adds to the join by length did all of it a second time.
Fix: The largest component is a column of its own, and the length's band is declared as never null, so the join needs no filter on it. Bands and results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 567 -> 337 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 46 -> 26 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 13869 -> 5772 s, shuffle 2.14 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 760 -> 314 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 0.6 GB of input CPU 386 -> 262 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -200,6 +200,16 @@ def _searcher(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     return search
 
 
+def with_band(vectors: DataFrame) -> DataFrame:
+    """Adds ``band``, the rounded binary logarithm of each ``embedding``'s length."""
+    # As a column, the largest component is found once for a vector, not again for each component.
+    vectors = vectors.withColumn("largest", F.array_max(F.transform("embedding", F.abs)))
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x / F.col("largest"), F.lit(2)))
+    band = F.round(F.log2("largest") + F.log2(squares) / 2).cast("int")
+    # No usable vector lacks a band. Where it can't be null, a join on it needs no filter that works it out once more.
+    return vectors.withColumn("band", F.coalesce(band, F.lit(0))).drop("largest")
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 16_384, block_rows: int = 50_000
 ) -> DataFrame:
@@ -227,9 +237,7 @@ def nearest_neighbours(
 
     spark = vectors.sparkSession
     vectors, queries = usable(vectors), usable(queries)
-    largest = F.array_max(F.transform("embedding", F.abs))
-    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x / largest, F.lit(2)))
-    vectors = vectors.withColumn("band", F.round(F.log2(largest) + F.log2(squares) / 2).cast("int"))
+    vectors = with_band(vectors)
     bands = vectors.groupBy("size", "band").agg((1 + F.count(F.lit(1)) / shard_rows).cast("int").alias("shards"))
     path = scratch_path(spark, "bands")
     bands.write.parquet(path)

@@ -245,6 +245,15 @@ def test_neighbours_of_vectors_of_very_different_length(spark):
     assert {r.query_id for r in found} == set(range(0, 3000, 60))
 
 
+def test_bands_follow_the_length_of_vectors(spark):
+    rows = [([3.0, -4.0],), ([0.0, 1e-200],), ([1e200, 1e200],), ([-8.0],)]
+    banded = ann.with_band(spark.createDataFrame(rows, "embedding array<double>"))
+    assert [r.band for r in banded.collect()] == [2, -664, 665, 3]
+    # The largest component is found once for each vector, also where vectors are joined by band.
+    joined = banded.join(spark.range(5).selectExpr("int(id) AS band"), "band")
+    assert joined._jdf.queryExecution().optimizedPlan().toString().count("array_max") == 1
+
+
 def test_a_search_compares_a_query_with_a_node_once(monkeypatch):
     vectors = ann.on_sphere(np.random.default_rng(8).normal(size=(1000, 8)))
     graph, einsum, made = ann.SmallWorld(vectors), np.einsum, []
